@@ -115,4 +115,25 @@ css AS (
 ),
 ol AS (
     SELECT * FROM cl WHERE tier = 'open'
+),
+trimmed_counts AS (
+    SELECT nullif(regexp_replace(product_id, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS product_id,
+        coalesce(regexp_replace(counted_stock, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS s,
+        coalesce(regexp_replace(counted_on, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS d
+    FROM stock_counts
+),
+csc AS (
+    SELECT product_id,
+        CASE WHEN regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(s AS DECIMAL(12,3)) END AS counted_stock,
+        CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN
+            CAST(try_strptime(printf('%s-%s-%s',
+                regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3),
+                lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 2), 2, '0'),
+                lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 1), 2, '0')), '%Y-%m-%d') AS DATE)
+        END AS counted_on
+    FROM trimmed_counts
+),
+ccat AS (
+    SELECT nullif(regexp_replace(category_id, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS category_id, nullif(regexp_replace(category_name, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS category_name
+    FROM categories
 )
