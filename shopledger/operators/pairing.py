@@ -40,7 +40,8 @@ def pair_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Left-join keyed sales to line rows on ``sale_id``.
 
     Line columns come out as ``line_id``, ``product_id``, ``quantity``,
-    ``unit_cost``, ``unit_price`` and ``line_tier``.
+    ``unit_cost``, ``unit_price``, ``line_tier`` and ``has_line`` (NULL for a
+    sale without lines).
     """
     line_cols = lines.select(
         "sale_id",
@@ -50,6 +51,7 @@ def pair_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
         "unit_cost",
         "unit_price",
         F.col("tier").alias("line_tier"),
+        F.lit(True).alias("has_line"),
     )
     return keyed_sales(sales).join(line_cols, "sale_id", "left")
 

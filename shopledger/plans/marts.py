@@ -111,7 +111,9 @@ def stock_status(current: Column, minimum: Column) -> Column:
     )
 
 
-def _inventory_from_opening(keyed_products: DataFrame, open_lines: DataFrame) -> DataFrame:
+def _inventory_from_opening(
+    keyed_products: DataFrame, open_lines: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     sold = units_sold(open_lines)
     units = zero_if_null(F.col("units_sold"), 18, 3)
     current = (F.col("opening_stock") - units).cast(dec(18, 3))
@@ -123,6 +125,7 @@ def _inventory_from_opening(keyed_products: DataFrame, open_lines: DataFrame) ->
         units.alias("units_sold"),
         current.alias("current_stock"),
         stock_status(current, F.col("min_stock")).alias("status"),
+        *carry,
     )
 
 
@@ -131,12 +134,14 @@ def inventory_status(
     snapshots: DataFrame,
     open_lines: DataFrame,
     policy: str = "latest",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Opening stock (latest snapshot, else initial stock) minus open-tier units sold.
 
     ``policy='latest'`` uses each product's latest usable snapshot.
     ``policy='all'`` pairs each product with every one of its snapshot rows,
-    which repeats a product once per close it went through.
+    which repeats a product once per close it went through.  ``carry`` names
+    further product columns to keep, for reports that value stock.
     """
     keyed = products.where(F.col("product_id").isNotNull())
     if policy == "latest":
@@ -147,9 +152,9 @@ def inventory_status(
         raise ValueError(f"unknown snapshot policy {policy!r}")
     opening = F.coalesce(F.col("closing_stock"), F.col("initial_stock")).cast(dec(12, 3))
     with_opening = keyed.join(base, "product_id", "left").select(
-        "product_id", "product_name", opening.alias("opening_stock"), "min_stock"
+        "product_id", "product_name", opening.alias("opening_stock"), "min_stock", *carry
     )
-    return _inventory_from_opening(with_opening, open_lines)
+    return _inventory_from_opening(with_opening, open_lines, carry)
 
 
 def run_inventory_status(spark: SparkSession, root: str) -> DataFrame:
