@@ -45,7 +45,11 @@ def clean_sales(
 
     An unreadable or blank time becomes ``as_of`` and is flagged ``time_imputed``.
     """
-    raw = tag_tiers(open_sales, archived_sales)
+    return clean_sale_rows(tag_tiers(open_sales, archived_sales), as_of)
+
+
+def clean_sale_rows(raw: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Type raw sale header rows that already carry a ``tier`` column."""
     parsed = read_sale_time("sold_at")
     return raw.select(
         "tier",
