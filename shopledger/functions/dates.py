@@ -25,9 +25,8 @@ _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 _DATE_ONLY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def _group(t: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(t, pattern, idx)
-    return F.when(g != "", g.cast("int"))
+def _part(parts: Column, idx: int) -> Column:
+    return F.try_element_at(parts, F.lit(idx)).try_cast("int")
 
 
 def _timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
@@ -38,41 +37,39 @@ def _timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Colum
     )
 
 
-def read_sale_time(c: Column | str) -> Column:
-    """The cell as ``timestamp_ntz`` by the day-first rules; NULL when unreadable."""
-    t = trim_text(c)
+def read_sale_time(c: Column | str, trimmed: bool = False) -> Column:
+    """The cell as ``timestamp_ntz`` by the day-first rules; NULL when unreadable.
+
+    The shape is checked with one pattern per format; the numbers are then
+    taken from a single extraction of the digit runs.
+    """
+    t = _col(c) if trimmed else trim_text(c)
+    parts = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
     zero = F.lit(0)
     day_first = F.when(
         t.rlike(_DAY_FIRST),
         _timestamp(
-            _group(t, _DAY_FIRST, 3),
-            _group(t, _DAY_FIRST, 2),
-            _group(t, _DAY_FIRST, 1),
-            F.coalesce(_group(t, _DAY_FIRST, 4), zero),
-            F.coalesce(_group(t, _DAY_FIRST, 5), zero),
-            F.coalesce(_group(t, _DAY_FIRST, 6), zero),
+            _part(parts, 3),
+            _part(parts, 2),
+            _part(parts, 1),
+            F.coalesce(_part(parts, 4), zero),
+            F.coalesce(_part(parts, 5), zero),
+            F.coalesce(_part(parts, 6), zero),
         ),
     )
-    iso = F.when(
-        t.rlike(_ISO),
-        _timestamp(*[_group(t, _ISO, i) for i in range(1, 7)]),
-    )
+    iso = F.when(t.rlike(_ISO), _timestamp(*[_part(parts, i) for i in range(1, 7)]))
     return F.coalesce(day_first, iso)
 
 
-def read_day_month_year(c: Column | str) -> Column:
+def read_day_month_year(c: Column | str, trimmed: bool = False) -> Column:
     """The cell as ``date`` when it is strictly ``d/M/yyyy`` and a real date; else NULL."""
-    t = trim_text(c)
+    t = _col(c) if trimmed else trim_text(c)
+    parts = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
     zero = F.lit(0)
     return F.when(
         t.rlike(_DATE_ONLY),
         F.try_make_timestamp_ntz(
-            _group(t, _DATE_ONLY, 3),
-            _group(t, _DATE_ONLY, 2),
-            _group(t, _DATE_ONLY, 1),
-            zero,
-            zero,
-            zero.cast("decimal(8,6)"),
+            _part(parts, 3), _part(parts, 2), _part(parts, 1), zero, zero, zero.cast("decimal(8,6)")
         ).cast("date"),
     )
 

@@ -18,15 +18,15 @@ from shopledger.functions.text import _col, clean_text, trim_text
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def read_decimal(c: Column | str, precision: int, scale: int) -> Column:
+def read_decimal(c: Column | str, precision: int, scale: int, trimmed: bool = False) -> Column:
     """The cell as ``decimal(precision, scale)``; NULL when blank, malformed or too large."""
-    t = trim_text(c)
+    t = _col(c) if trimmed else trim_text(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(DecimalType(precision, scale)))
 
 
-def read_decimal_or_zero(c: Column | str, precision: int, scale: int) -> Column:
+def read_decimal_or_zero(c: Column | str, precision: int, scale: int, trimmed: bool = False) -> Column:
     """As :func:`read_decimal`, with every unreadable value replaced by 0."""
-    return F.coalesce(read_decimal(c, precision, scale), F.lit(0)).cast(
+    return F.coalesce(read_decimal(c, precision, scale, trimmed), F.lit(0)).cast(
         DecimalType(precision, scale)
     )
 

@@ -23,12 +23,18 @@ from shopledger.functions import (
     read_decimal_or_zero,
     read_sale_time,
     text_or_default,
+    trim_text,
 )
 
 NO_PAYMENT_METHOD = "No Definido"
 NO_CUSTOMER = "Sin Nombre"
 
 
+def trimmed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every text column trimmed once, in its own projection, before it is parsed."""
+    return raw.select(*keep, *[trim_text(c).alias(c) for c in raw.columns if c not in keep])
+
+
 def tag_tiers(open_df: DataFrame, archived_df: DataFrame) -> DataFrame:
     """Union the open and archived tiers by column name, with a ``tier`` column."""
     return open_df.withColumn("tier", F.lit("open")).unionByName(
@@ -50,14 +56,14 @@ def clean_sales(
 
 def clean_sale_rows(raw: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Type raw sale header rows that already carry a ``tier`` column."""
-    parsed = read_sale_time("sold_at")
-    return raw.select(
+    parsed = read_sale_time("sold_at", trimmed=True)
+    return trimmed(raw, ("tier",)).select(
         "tier",
-        clean_text("sale_id").alias("sale_id"),
+        clean_text("sale_id", True).alias("sale_id"),
         F.coalesce(parsed, as_timestamp(as_of)).alias("sold_at"),
         parsed.isNull().alias("time_imputed"),
-        text_or_default("payment_method", NO_PAYMENT_METHOD).alias("payment_method"),
-        text_or_default("customer", NO_CUSTOMER).alias("customer"),
+        text_or_default("payment_method", NO_PAYMENT_METHOD, True).alias("payment_method"),
+        text_or_default("customer", NO_CUSTOMER, True).alias("customer"),
     )
 
 
@@ -68,14 +74,14 @@ def clean_sale_lines(open_lines: DataFrame, archived_lines: DataFrame) -> DataFr
 
 def clean_line_rows(raw: DataFrame) -> DataFrame:
     """Type raw line rows that already carry a ``tier`` column."""
-    return raw.select(
+    return trimmed(raw.drop("subtotal"), ("tier",)).select(
         "tier",
-        clean_text("line_id").alias("line_id"),
-        clean_text("sale_id").alias("sale_id"),
-        clean_text("product_id").alias("product_id"),
-        read_decimal_or_zero("quantity", 12, 3).alias("quantity"),
-        read_decimal_or_zero("unit_cost", 10, 2).alias("unit_cost"),
-        read_decimal_or_zero("unit_price", 10, 2).alias("unit_price"),
+        clean_text("line_id", True).alias("line_id"),
+        clean_text("sale_id", True).alias("sale_id"),
+        clean_text("product_id", True).alias("product_id"),
+        read_decimal_or_zero("quantity", 12, 3, True).alias("quantity"),
+        read_decimal_or_zero("unit_cost", 10, 2, True).alias("unit_cost"),
+        read_decimal_or_zero("unit_price", 10, 2, True).alias("unit_price"),
     )
 
 
@@ -86,48 +92,48 @@ def clean_open_lines(open_lines: DataFrame) -> DataFrame:
 
 def clean_products(products: DataFrame) -> DataFrame:
     """Product catalogue with list prices and stock levels typed; nothing deduplicated."""
-    return products.select(
-        clean_text("product_id").alias("product_id"),
-        clean_text("category_id").alias("category_id"),
-        clean_text("product_name").alias("product_name"),
-        read_decimal_or_zero("list_cost", 10, 2).alias("list_cost"),
-        read_decimal_or_zero("list_price", 10, 2).alias("list_price"),
-        read_decimal_or_zero("initial_stock", 12, 3).alias("initial_stock"),
-        read_decimal_or_zero("min_stock", 12, 3).alias("min_stock"),
+    return trimmed(products).select(
+        clean_text("product_id", True).alias("product_id"),
+        clean_text("category_id", True).alias("category_id"),
+        clean_text("product_name", True).alias("product_name"),
+        read_decimal_or_zero("list_cost", 10, 2, True).alias("list_cost"),
+        read_decimal_or_zero("list_price", 10, 2, True).alias("list_price"),
+        read_decimal_or_zero("initial_stock", 12, 3, True).alias("initial_stock"),
+        read_decimal_or_zero("min_stock", 12, 3, True).alias("min_stock"),
     )
 
 
 def clean_categories(categories: DataFrame) -> DataFrame:
-    return categories.select(
-        clean_text("category_id").alias("category_id"),
-        clean_text("category_name").alias("category_name"),
+    return trimmed(categories).select(
+        clean_text("category_id", True).alias("category_id"),
+        clean_text("category_name", True).alias("category_name"),
     )
 
 
 def clean_expenses(expenses: DataFrame) -> DataFrame:
     """Expenses with strict day/month/year dates (NULL when unreadable) and amounts in cents."""
-    return expenses.select(
-        clean_text("expense_id").alias("expense_id"),
-        read_day_month_year("spent_on").alias("spent_on"),
-        clean_text("expense_type").alias("expense_type"),
-        clean_text("description").alias("description"),
-        read_decimal_or_zero("amount", 10, 2).alias("amount"),
+    return trimmed(expenses).select(
+        clean_text("expense_id", True).alias("expense_id"),
+        read_day_month_year("spent_on", True).alias("spent_on"),
+        clean_text("expense_type", True).alias("expense_type"),
+        clean_text("description", True).alias("description"),
+        read_decimal_or_zero("amount", 10, 2, True).alias("amount"),
     )
 
 
 def clean_stock_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows; an unreadable closing stock is NULL, and ids are not repaired."""
-    return snapshots.select(
-        clean_text("product_id").alias("product_id"),
-        clean_text("period").alias("period"),
-        read_decimal("closing_stock", 12, 3).alias("closing_stock"),
+    return trimmed(snapshots).select(
+        clean_text("product_id", True).alias("product_id"),
+        clean_text("period", True).alias("period"),
+        read_decimal("closing_stock", 12, 3, True).alias("closing_stock"),
     )
 
 
 def clean_stock_counts(counts: DataFrame) -> DataFrame:
     """Manual counts; a blank or unreadable count stays NULL rather than 0."""
-    return counts.select(
-        clean_text("product_id").alias("product_id"),
-        read_decimal("counted_stock", 12, 3).alias("counted_stock"),
-        read_day_month_year("counted_on").alias("counted_on"),
+    return trimmed(counts).select(
+        clean_text("product_id", True).alias("product_id"),
+        read_decimal("counted_stock", 12, 3, True).alias("counted_stock"),
+        read_day_month_year("counted_on", True).alias("counted_on"),
     )

@@ -56,6 +56,20 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing every cell is CPU work; a table stored as one or two small files
+    would otherwise be cleaned by one or two tasks.  Large tables already come
+    in many file splits and are left as they are, so no shuffle is added where
+    the scan itself is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, root: str, table: str, missing_ok: bool | None = None) -> DataFrame:
     """Read one raw table under ``root`` with its declared all-string schema.
 
@@ -66,7 +80,7 @@ def read_raw(spark: SparkSession, root: str, table: str, missing_ok: bool | None
         missing_ok = table in OPTIONAL_TABLES
     schema = raw_schema(table)
     try:
-        return spark.read.schema(schema).parquet(table_path(root, table))
+        return spread(spark.read.schema(schema).parquet(table_path(root, table)))
     except AnalysisException as err:
         if missing_ok and _is_missing_path(err):
             return spark.createDataFrame([], schema)
