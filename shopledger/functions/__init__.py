@@ -24,6 +24,8 @@ from shopledger.functions.dates import (
     previous_period,
     read_day_month_year,
     read_sale_time,
+    with_day_month_year,
+    with_sale_time,
 )
 
 __all__ = [
@@ -46,4 +48,6 @@ __all__ = [
     "round_to",
     "text_or_default",
     "trim_text",
+    "with_day_month_year",
+    "with_sale_time",
 ]

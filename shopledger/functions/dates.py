@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import _col, clean_text, trim_text
@@ -40,40 +40,70 @@ def _timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Colum
 def read_sale_time(c: Column | str, trimmed: bool = False) -> Column:
     """The cell as ``timestamp_ntz`` by the day-first rules; NULL when unreadable.
 
-    The shape is checked with one pattern per format; the numbers are then
-    taken from a single extraction of the digit runs.
+    A single expression, convenient for small inputs; over large tables use
+    :func:`with_sale_time`, which extracts the digits once per row.
     """
     t = _col(c) if trimmed else trim_text(c)
     parts = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+    return _sale_time_from_parts(parts, t.rlike(_DAY_FIRST), t.rlike(_ISO))
+
+
+def _sale_time_from_parts(parts: Column, day_first: Column, iso: Column) -> Column:
     zero = F.lit(0)
-    day_first = F.when(
-        t.rlike(_DAY_FIRST),
-        _timestamp(
-            _part(parts, 3),
-            _part(parts, 2),
-            _part(parts, 1),
-            F.coalesce(_part(parts, 4), zero),
-            F.coalesce(_part(parts, 5), zero),
-            F.coalesce(_part(parts, 6), zero),
-        ),
+    from_day_first = _timestamp(
+        _part(parts, 3),
+        _part(parts, 2),
+        _part(parts, 1),
+        F.coalesce(_part(parts, 4), zero),
+        F.coalesce(_part(parts, 5), zero),
+        F.coalesce(_part(parts, 6), zero),
+    )
+    from_iso = _timestamp(*[_part(parts, i) for i in range(1, 7)])
+    return F.when(day_first, from_day_first).when(iso, from_iso)
+
+
+def with_sale_time(df: DataFrame, trimmed_col: str, out: str) -> DataFrame:
+    """Add ``out``, the sale time read from the already trimmed ``trimmed_col``.
+
+    The shape test and the digit extraction are their own projection, so each
+    runs once per row instead of once per date part.
+    """
+    t = F.col(trimmed_col)
+    staged = df.withColumn(
+        "_time_shape", F.when(t.rlike(_DAY_FIRST), F.lit(1)).when(t.rlike(_ISO), F.lit(2))
+    ).withColumn("_time_parts", F.when(F.col("_time_shape").isNotNull(), F.regexp_extract_all(t, F.lit("[0-9]+"), 0)))
+    parsed = _sale_time_from_parts(
+        F.col("_time_parts"), F.col("_time_shape") == 1, F.col("_time_shape") == 2
     )
-    iso = F.when(t.rlike(_ISO), _timestamp(*[_part(parts, i) for i in range(1, 7)]))
-    return F.coalesce(day_first, iso)
+    return staged.withColumn(out, parsed).drop("_time_shape", "_time_parts")
 
 
 def read_day_month_year(c: Column | str, trimmed: bool = False) -> Column:
     """The cell as ``date`` when it is strictly ``d/M/yyyy`` and a real date; else NULL."""
     t = _col(c) if trimmed else trim_text(c)
-    parts = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+    return _date_from_parts(F.regexp_extract_all(t, F.lit("[0-9]+"), 0), t.rlike(_DATE_ONLY))
+
+
+def _date_from_parts(parts: Column, shaped: Column) -> Column:
     zero = F.lit(0)
     return F.when(
-        t.rlike(_DATE_ONLY),
+        shaped,
         F.try_make_timestamp_ntz(
             _part(parts, 3), _part(parts, 2), _part(parts, 1), zero, zero, zero.cast("decimal(8,6)")
         ).cast("date"),
     )
 
 
+def with_day_month_year(df: DataFrame, trimmed_col: str, out: str) -> DataFrame:
+    """Add ``out``, the strict day/month/year date read from ``trimmed_col``, in two projections."""
+    t = F.col(trimmed_col)
+    staged = df.withColumn(
+        "_date_parts", F.when(t.rlike(_DATE_ONLY), F.regexp_extract_all(t, F.lit("[0-9]+"), 0))
+    )
+    parsed = _date_from_parts(F.col("_date_parts"), F.col("_date_parts").isNotNull())
+    return staged.withColumn(out, parsed).drop("_date_parts")
+
+
 def is_malformed_sale_time(c: Column | str) -> Column:
     return clean_text(c).isNotNull() & read_sale_time(c).isNull()
 

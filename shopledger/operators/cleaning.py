@@ -18,12 +18,12 @@ from shopledger import DEFAULT_AS_OF
 from shopledger.functions import (
     as_timestamp,
     clean_text,
-    read_day_month_year,
     read_decimal,
     read_decimal_or_zero,
-    read_sale_time,
     text_or_default,
     trim_text,
+    with_day_month_year,
+    with_sale_time,
 )
 
 NO_PAYMENT_METHOD = "No Definido"
@@ -56,8 +56,8 @@ def clean_sales(
 
 def clean_sale_rows(raw: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Type raw sale header rows that already carry a ``tier`` column."""
-    parsed = read_sale_time("sold_at", trimmed=True)
-    return trimmed(raw, ("tier",)).select(
+    parsed = F.col("_sold_at")
+    return with_sale_time(trimmed(raw, ("tier",)), "sold_at", "_sold_at").select(
         "tier",
         clean_text("sale_id", True).alias("sale_id"),
         F.coalesce(parsed, as_timestamp(as_of)).alias("sold_at"),
@@ -112,9 +112,9 @@ def clean_categories(categories: DataFrame) -> DataFrame:
 
 def clean_expenses(expenses: DataFrame) -> DataFrame:
     """Expenses with strict day/month/year dates (NULL when unreadable) and amounts in cents."""
-    return trimmed(expenses).select(
+    return with_day_month_year(trimmed(expenses), "spent_on", "_spent_on").select(
         clean_text("expense_id", True).alias("expense_id"),
-        read_day_month_year("spent_on", True).alias("spent_on"),
+        F.col("_spent_on").alias("spent_on"),
         clean_text("expense_type", True).alias("expense_type"),
         clean_text("description", True).alias("description"),
         read_decimal_or_zero("amount", 10, 2, True).alias("amount"),
@@ -132,8 +132,8 @@ def clean_stock_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def clean_stock_counts(counts: DataFrame) -> DataFrame:
     """Manual counts; a blank or unreadable count stays NULL rather than 0."""
-    return trimmed(counts).select(
+    return with_day_month_year(trimmed(counts), "counted_on", "_counted_on").select(
         clean_text("product_id", True).alias("product_id"),
         read_decimal("counted_stock", 12, 3, True).alias("counted_stock"),
-        read_day_month_year("counted_on", True).alias("counted_on"),
+        F.col("_counted_on").alias("counted_on"),
     )

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from shopledger.functions import (
     clean_text,
     is_blank,
-    is_malformed_date,
-    is_malformed_number,
-    is_malformed_sale_time,
-    label_key,
+    read_decimal,
     trim_text,
+    with_day_month_year,
+    with_sale_time,
 )
 from shopledger.sources.raw import RAW_COLUMNS
 
@@ -84,30 +83,51 @@ CHECKED_COLUMNS: dict[str, list[tuple]] = {
 }
 
 
-def malformed(spec: tuple) -> Column:
-    column, kind = spec[0], spec[1]
-    if kind == "number":
-        return is_malformed_number(column, spec[2], spec[3])
-    if kind == "sale_time":
-        return is_malformed_sale_time(column)
-    return is_malformed_date(column)
+def trimmed_name(column: str) -> str:
+    return f"_t_{column}"
+
+
+def bad_name(column: str) -> str:
+    return f"_bad_{column}"
+
+
+def staged_checks(table: str, raw: DataFrame) -> DataFrame:
+    """The raw row plus, per column, its trimmed text and, per checked column, a failure flag.
+
+    Trimming and parsing are separate projections, so every cell is trimmed
+    and parsed once however many rules look at it.
+    """
+    staged = raw.select(*raw.columns, *[trim_text(c).alias(trimmed_name(c)) for c in raw.columns])
+    flags = []
+    for spec in CHECKED_COLUMNS.get(table, []):
+        column, kind = spec[0], spec[1]
+        t = F.col(trimmed_name(column))
+        filled = F.coalesce(t != "", F.lit(False))
+        if kind == "number":
+            flags.append((filled & read_decimal(t, spec[2], spec[3], trimmed=True).isNull()).alias(bad_name(column)))
+        else:
+            parsed = f"_v_{column}"
+            staged = (with_sale_time if kind == "sale_time" else with_day_month_year)(staged, trimmed_name(column), parsed)
+            flags.append((filled & F.col(parsed).isNull()).alias(bad_name(column)))
+    return staged.select("*", *flags)
 
 
 def malformed_cells_of(table: str, raw: DataFrame) -> DataFrame:
     """One row per row and checked column whose non-blank value fails its reading rule."""
     key = RAW_COLUMNS[table][0]
+    staged = staged_checks(table, raw)
     cells = F.array(
         *[
             F.struct(
                 F.lit(spec[0]).alias("column_name"),
                 F.col(spec[0]).alias("raw_value"),
-                malformed(spec).alias("bad"),
+                F.col(bad_name(spec[0])).alias("bad"),
             )
             for spec in CHECKED_COLUMNS[table]
         ]
     )
-    return raw.select(
-        clean_text(key).alias("row_key"),
+    return staged.select(
+        clean_text(trimmed_name(key), trimmed=True).alias("row_key"),
         F.explode(F.filter(cells, lambda c: c["bad"])).alias("cell"),
     ).select(
         F.lit(table).alias("table_name"),
@@ -155,15 +175,22 @@ class Check:
 
 
 def row_checks(table: str, columns: list[str]) -> list[Check]:
-    checks = [Check(c, "not_null", is_blank(c)) for c in REQUIRED_COLUMNS.get(table, []) if c in columns]
-    checks += [Check(spec[0], "type", malformed(spec)) for spec in CHECKED_COLUMNS.get(table, [])]
-    checks += [
-        Check(c, "length", F.char_length(trim_text(c)) > limit)
-        for c, limit in MAX_LENGTHS.items()
+    """The rules of one table, as flags over the columns of :func:`staged_checks`."""
+
+    def t(c: str) -> Column:
+        return F.col(trimmed_name(c))
+
+    checks = [
+        Check(c, "not_null", F.coalesce(t(c) == "", F.lit(True)))
+        for c in REQUIRED_COLUMNS.get(table, [])
         if c in columns
     ]
+    checks += [Check(spec[0], "type", F.col(bad_name(spec[0]))) for spec in CHECKED_COLUMNS.get(table, [])]
+    checks += [
+        Check(c, "length", F.char_length(t(c)) > limit) for c, limit in MAX_LENGTHS.items() if c in columns
+    ]
     checks += [
-        Check(c, "enum", clean_text(c).isNotNull() & ~label_key(c).isin(allowed))
+        Check(c, "enum", (t(c) != "") & ~F.lower(t(c)).isin(allowed))
         for c, allowed in ENUMS.items()
         if c in columns
     ]
@@ -189,13 +216,19 @@ def repeated_key_rows(table: str, raw: DataFrame) -> DataFrame:
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts per table, column and rule; only counts above zero are kept."""
+    """Violation counts per table, column and rule; only counts above zero are kept.
+
+    Each check first becomes one boolean column of a projection, and the
+    aggregate only counts true flags: small generated methods per check, one
+    scan per table, and partial counts combined map-side.
+    """
     frames = []
     for table, raw in tables.items():
         if table not in REQUIRED_COLUMNS:
             continue
         checks = row_checks(table, raw.columns)
-        counts = raw.agg(*[F.count_if(c.failed).alias(f"c{i}") for i, c in enumerate(checks)])
+        flags = staged_checks(table, raw).select(*[c.failed.alias(f"c{i}") for i, c in enumerate(checks)])
+        counts = flags.agg(*[F.count_if(f"c{i}").alias(f"c{i}") for i in range(len(checks))])
         stacked = F.explode(
             F.array(
                 *[
