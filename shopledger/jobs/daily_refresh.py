@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import DEFAULT_AS_OF
@@ -37,15 +38,25 @@ def build_marts(shop: Shop) -> dict[str, DataFrame]:
 
 
 def daily_refresh(shop: Shop, marts_root: str, export_root: str | None = None) -> DataFrame:
-    """Publish the four marts built from ``shop``; returns (mart, row_count)."""
+    """Publish the four marts built from ``shop``; returns (mart, row_count).
+
+    The cleaned sales and lines feed three marts, so they are persisted
+    (memory, spilling to disk) for the run and parsed once; a lost executor's
+    blocks are simply recomputed from the raw files.
+    """
     spark = shop.spark
     counts: dict[str, int] = {}
     failures: dict[str, Exception] = {}
-    for name, df in build_marts(shop).items():
-        try:
-            counts[name] = publish_mart(df, marts_root, name)
-        except Exception as err:  # every mart is attempted before the run fails
-            failures[name] = err
+    shared = [shop.sales.persist(StorageLevel.MEMORY_AND_DISK), shop.lines.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        for name, df in build_marts(shop).items():
+            try:
+                counts[name] = publish_mart(df, marts_root, name)
+            except Exception as err:  # every mart is attempted before the run fails
+                failures[name] = err
+    finally:
+        for df in shared:
+            df.unpersist()
     if export_root is not None:
         export_dashboard(spark, marts_root, export_root, [m for m in MARTS if m in counts])
     if failures:
