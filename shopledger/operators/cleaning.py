@@ -25,9 +25,8 @@ from shopledger.functions import (
     with_day_month_year,
     with_sale_time,
 )
+from shopledger.labels import NO_CUSTOMER, NO_PAYMENT_METHOD
 
-NO_PAYMENT_METHOD = "No Definido"
-NO_CUSTOMER = "Sin Nombre"
 
 
 def trimmed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

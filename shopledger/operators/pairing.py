@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions import label_key
+from shopledger.labels import CREDIT_METHOD
 
-CREDIT_METHOD = "fiado"
 
 
 def is_credit(method: Column | str = "payment_method", credit: str = CREDIT_METHOD) -> Column:

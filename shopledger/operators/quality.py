@@ -24,6 +24,7 @@ from shopledger.functions import (
     with_day_month_year,
     with_sale_time,
 )
+from shopledger.labels import EXPENSE_TYPES, PAYMENT_METHODS
 from shopledger.sources.raw import RAW_COLUMNS
 
 
@@ -162,8 +163,6 @@ MAX_LENGTHS: dict[str, int] = {
 }
 
 # Allowed labels, compared trimmed and lower-cased.
-PAYMENT_METHODS = ["efectivo", "tarjeta", "qr", "fiado"]
-EXPENSE_TYPES = ["fijo", "variable"]
 ENUMS: dict[str, list[str]] = {"payment_method": PAYMENT_METHODS, "expense_type": EXPENSE_TYPES}
 
 

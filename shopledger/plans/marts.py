@@ -20,6 +20,7 @@ from pyspark.sql.types import DecimalType
 
 from shopledger import DEFAULT_AS_OF, DEFAULT_CLOSE_AS_OF
 from shopledger.functions import month_key, money, previous_period
+from shopledger.labels import STATUS_LOW, STATUS_NEGATIVE, STATUS_OK
 from shopledger.operators.pairing import (
     credit_sales,
     keyed_sales,
@@ -31,9 +32,6 @@ from shopledger.operators.pairing import (
 from shopledger.operators.snapshots import latest_snapshot
 from shopledger.plans.shop import Shop
 
-STATUS_NEGATIVE = "REVISAR: Stock Negativo"
-STATUS_LOW = "ALERTA: Stock Bajo"
-STATUS_OK = "OK"
 
 FACT_COLUMNS = [
     "month",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions import month_key
-from shopledger.operators.cleaning import NO_CUSTOMER
+from shopledger.labels import NO_CUSTOMER
 from shopledger.operators.pairing import keyed_sales, pair_lines
 from shopledger.plans.sales_reports import sale_totals
 from shopledger.plans.shop import Shop

@@ -20,6 +20,7 @@ from shopledger.functions import money
 from shopledger.operators import cleaning
 from shopledger.operators.pairing import line_amount, settled_sales
 from shopledger.operators.snapshots import latest_snapshot
+from shopledger.labels import STATUS_OK
 from shopledger.plans.marts import dec, stock_status, zero_if_null
 from shopledger.sinks.publish import publish_mart, read_published
 from shopledger.sources.raw import RAW_COLUMNS, raw_schema
@@ -128,7 +129,7 @@ def start_stock_alerts(
                 current.alias("current_stock"),
                 status.alias("status"),
             )
-            .where(F.col("status") != "OK")
+            .where(F.col("status") != STATUS_OK)
         )
 
     writer = (
