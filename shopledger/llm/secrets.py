@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.matches import match_spans
@@ -100,12 +100,17 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     )
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def run_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in all documents of a data folder, with a new ledger."""
     found = scan_versions(read_table(spark, root, "documents"), f"{new_workspace(spark, 'secrets')}/ledger")
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-        for rule in RULES
-    ]
-    return found.select("doc_id", *counts, F.sha2(listed.cast("binary"), 256).alias("base_sha256"), listed.alias("spans"))
+    return found.select(
+        "doc_id",
+        *(_count(rule.kind) for rule in RULES),
+        F.sha2(listed.cast("binary"), 256).alias("base_sha256"),
+        listed.alias("spans"),
+    )
