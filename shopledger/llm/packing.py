@@ -6,7 +6,7 @@ to the sequence that can still take it under all three and scores best, either b
 smallest weighted residual norm afterwards or by the largest weighted dot product of
 what the piece needs and what is left.
 
-Tokens are made task by task, each distinct word of a task once.  Only lengths travel;
+A Python worker tokenises each distinct word once and looks it up from then on.  Only lengths travel;
 random groups of pieces of bounded size are packed independently.
 """
 
@@ -16,7 +16,8 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,31 +44,64 @@ class Capacity:
     by_dot_product: bool = False
 
 
-def _token_ids(tokenizer, data: np.ndarray, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of whole texts, one after another, and where each text ends.
+class WordTokens:
+    """Token ids of the words seen so far, in arrays sorted by the hash of the word.
 
-    The tokenizer drops white space and never joins words across it, so each distinct
-    word is tokenised once.
+    The tokenizer drops white space and never joins words across it, so a word always
+    has the same ids and is tokenised once.  A full memory starts afresh.
     """
-    _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-    distinct = [bytes(data[a:b]).decode() for a, b in zip(words.start[first], words.end[first])]
-    coded = [e.ids for e in tokenizer.encode_batch(distinct, add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in coded], np.int64)
-    table = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
-    at = np.cumsum(sizes) - sizes
-    counts = sizes[word]
-    ends = np.cumsum(counts)
-    total = int(ends[-1]) if len(ends) else 0
-    ids = table[np.arange(total) + np.repeat(at[word] - (ends - counts), counts)]
-    per_text = np.bincount(words.row, weights=counts, minlength=rows).astype(np.int64)
-    return ids, np.cumsum(per_text)
 
-
-def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int) -> Iterator[pa.RecordBatch]:
+    def __init__(self, tokenizer_file: str, most_words: int = 2_000_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.most_words = most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.sizes = np.zeros((2, 0), np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.insert(self.starts, at, starts)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))])
+
+    def encode(self, data: np.ndarray, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts, one after another, and where each text ends."""
+        if len(self.hashes) > self.most_words:
+            self._forget()
+        distinct, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
+        new = first[~np.isin(distinct, self.hashes, assume_unique=True)]
+        if len(new):
+            low = int(words.start[0])
+            text = data[low : int(words.end[-1])].tobytes()
+            spans = zip((words.start[new] - low).tolist(), (words.end[new] - low).tolist())
+            self._learn(words.hash[new], [text[a:b].decode() for a, b in spans])
+        known = np.searchsorted(self.hashes, distinct)
+        counts = self.sizes[known][word]
+        ends = np.cumsum(counts)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = self.ids[np.arange(total) + np.repeat(self.starts[known][word] - (ends - counts), counts)]
+        per_text = np.bincount(words.row, weights=counts, minlength=rows).astype(np.int64)
+        return ids, np.cumsum(per_text)
+
+
+@cache
+def _word_tokens(tokenizer_file: str) -> WordTokens:
+    """One memory for all tasks that a Python worker runs."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    return WordTokens(tokenizer_file)
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+
+def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int) -> Iterator[pa.RecordBatch]:
+    tokens = _word_tokens(tokenizer_file)
     end_mark = np.array([END_OF_DOCUMENT], np.uint32)
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
@@ -79,7 +113,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int
             empty = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
             words = Words(*(np.concatenate([e, *(getattr(p, n) for p in held)]) for n, e in zip(names, empty)))
             words.row = words.row - done
-            ids, ends = _token_ids(tokenizer, data, words, upto - done)
+            ids, ends = tokens.encode(data, words, upto - done)
             rows, starts, lengths, sums = [], [], [], []
             for row, (a, b) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
                 own = np.concatenate([ids[a:b], end_mark]).astype("<u4")
