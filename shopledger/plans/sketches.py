@@ -18,8 +18,8 @@ from shopledger.operators.pairing import keyed_sales, pair_lines
 from shopledger.plans.sales_reports import sale_totals
 from shopledger.plans.shop import Shop
 
-# log2 of the sketch's bucket count: about 1.6% standard error at large counts.
-SKETCH_LG_K = 12
+# log2 of the sketch's bucket count: about 0.6% standard error at large counts.
+SKETCH_LG_K = 15
 QUANTILE_ACCURACY = 10000
 
 

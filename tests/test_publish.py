@@ -70,3 +70,17 @@ def test_refresh_is_repeatable(spark, workdir):
         assert sorted(map(str, read_published(spark, f"{workdir}/a", name).collect())) == sorted(
             map(str, built[name].collect())
         )
+
+
+def test_entries_of_parallel_writers_all_survive(spark, workdir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from shopledger.sinks.commit_log import append_entry, read_entries
+
+    schema = StructType([StructField("number", LongType())])
+    log = f"{workdir}/_log"
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda k: append_entry(spark, log, {"number": k}, schema), range(40)))
+    assert sorted(r.number for r in read_entries(spark, log, schema).collect()) == list(range(40))

@@ -40,7 +40,6 @@ PLANS = {
     "monthly_revenue": marts.run_monthly_revenue,
     "monthly_expenses": marts.run_monthly_expenses,
     "build_snapshot": marts.run_build_snapshot,
-    "inventory_simple": stock_reports.run_inventory_simple,
     "product_sales_monthly": sales_reports.run_product_sales_monthly,
     "top_products_monthly": sales_reports.run_top_products_monthly,
     "below_cost_lines": sales_reports.run_below_cost_lines,
