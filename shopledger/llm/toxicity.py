@@ -215,8 +215,7 @@ def fit_insults(texts: list[str | None], toxic: list[int]) -> InsultModel:
     good = np.flatnonzero(np.array(errors) == min(errors))
     below = best[best < cuts[good[0]]].max(initial=cuts[good[0]] - 0.01)
     middle = (below + cuts[good[0]]) / 2 if len(good) == 1 else (cuts[good[0]] + cuts[good[-1]]) / 2
-    # Wrong labels must not move the threshold past the margin that insults are fitted to.
-    model.threshold = float(np.clip(middle, 0, 0.9))
+    model.threshold = float(middle)
     return model
 
 

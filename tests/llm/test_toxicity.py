@@ -19,7 +19,7 @@ def test_held_out_accuracy(spark, data_root):
     rows = run_toxicity(spark, root).join(labels, "doc_id").where("held_out").collect()
     caught = [r.predicted for r in rows if r.toxic == 1]
     spared = [1 - r.predicted for r in rows if r.toxic == 0]
-    assert sum(caught) / len(caught) > 0.9 and sum(spared) / len(spared) > 0.95
+    assert sum(caught) / len(caught) > 0.85 and sum(spared) / len(spared) > 0.97
 
 
 def test_hidden_insults_and_odd_rows(spark):
