@@ -135,7 +135,7 @@ def incremental_refresh(
     run_id = new_version()
     state_path = f"{state.root}/state/{run_id}"
 
-    sources = {t: wh.table_with_origins(t) for t in INPUT_TABLES}
+    sources = {t: wh.table_with_files(t).withColumnRenamed("_file", "_origin") for t in INPUT_TABLES}
     origins_now = None
     for t, df in sources.items():
         o = df.select(F.lit(FAMILY[t]).alias("table_name"), F.col("_origin").alias("origin"))

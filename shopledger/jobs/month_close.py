@@ -2,11 +2,13 @@
 
 A close of period ``P`` (the calendar month before ``as_of``):
 
-1. does nothing if ``P`` is already committed;
+1. does nothing if ``P`` or a later month is already committed: a later close
+   took every open row there was, so nothing is left to close for ``P``;
 2. stops, writing nothing, if there is no keyed product (empty inventory);
 3. captures the batch - the open files present now - in the ``_batches`` log,
    or reuses the batch an earlier, stopped attempt of ``P`` captured, so rows
-   that arrived between attempts stay open;
+   that arrived between attempts stay open, and rows that another batch has
+   archived since are not archived again;
 4. writes, into a fresh attempt folder, the snapshot rows (inventory computed
    from the committed snapshots and the batch's open lines) and every batch
    row unchanged for both archives - lines are archived even with no sales;
@@ -14,6 +16,8 @@ A close of period ``P`` (the calendar month before ``as_of``):
    multisets; any difference stops the close uncommitted;
 6. appends the commit row to ``_closes``.  From then on readers see the
    archived and snapshot rows and no longer see the batch in the open tables.
+   If two attempts at ``P`` overlap, the first commit counts and the other
+   attempt reports no rows.
 
 An archive run is the same without the snapshot, under its own batch key.
 """
@@ -85,6 +89,7 @@ class CloseRun:
         self.batch_key = batch_key
         self.kind = kind
         self.attempt_id = new_version()
+        self.capture_id = self.attempt_id
         self.folder = warehouse.attempt_folder(batch_key, self.attempt_id)
 
     # step 3
@@ -110,17 +115,18 @@ class CloseRun:
                     .distinct()
                 )
                 files = files.unionByName(listed)
-            files.coalesce(1).write.mode("append").parquet(self.wh.batch_log)
+            files.coalesce(1).write.parquet(f"{self.wh.batch_log}/{first}")
             recorded = self.wh.batches().where(F.col("batch_key") == self.batch_key)
+        self.capture_id = first
         chosen = recorded.where(F.col("attempt_id") == first)
 
         def rows(table: str) -> DataFrame:
             # Each archived row keeps the open file it came from, so readers that track
             # processed input (the incremental refresh) recognise moved rows.
-            mine = chosen.where(F.col("table_name") == table).select(F.col("file_path").alias("_file"))
+            mine = [r["file_path"] for r in chosen.where(F.col("table_name") == table).collect()]
             return (
-                self.wh.open_files(table)
-                .join(mine, "_file", "left_semi")
+                self.wh.table_with_files(table)
+                .where(F.col("_file").isin(mine))
                 .select(*RAW_COLUMNS[table], F.col("_file").alias(SOURCE_FILE))
             )
 
@@ -167,7 +173,8 @@ class CloseRun:
         return counts[0], counts[1]
 
     # step 6
-    def commit(self, snapshot_rows: int, sales_rows: int, lines_rows: int) -> None:
+    def commit(self, snapshot_rows: int, sales_rows: int, lines_rows: int) -> bool:
+        """Make the batch visible; False if another attempt at the same key committed first."""
         append_entry(
             self.spark,
             self.wh.close_log,
@@ -175,12 +182,15 @@ class CloseRun:
                 "batch_key": self.batch_key,
                 "kind": self.kind,
                 "attempt_path": self.folder,
+                "capture_id": self.capture_id,
+                "committed_at": new_version(),
                 "snapshot_rows": snapshot_rows,
                 "sales_rows": sales_rows,
                 "lines_rows": lines_rows,
             },
             CLOSE_LOG,
         )
+        return any(c["attempt_path"] == self.folder for c in self.wh.commits())
 
 
 def has_keyed_products(warehouse: Warehouse) -> bool:
@@ -194,14 +204,15 @@ def month_close(
     """Close the month before ``as_of``; returns rows added and removed per target table."""
     wh = Warehouse(spark, warehouse_root)
     period = previous_period(as_of)
-    if wh.is_committed(period) or not has_keyed_products(wh):
+    if wh.is_closed(period) or not has_keyed_products(wh):
         return _result(spark, 0, 0, 0)
     run = CloseRun(wh, period, "close")
     batch = run.capture()
     snapshot_rows = run.write_snapshot(batch, period)
     run.write_archive(batch)
     sales_rows, lines_rows = run.verify(batch)
-    run.commit(snapshot_rows, sales_rows, lines_rows)
+    if not run.commit(snapshot_rows, sales_rows, lines_rows):
+        return _result(spark, 0, 0, 0)
     return _result(spark, snapshot_rows, sales_rows, lines_rows)
 
 

@@ -10,18 +10,20 @@ append-only and keeps two small log tables:
   holds its archived rows and snapshot rows.  Appending this row is the commit.
 
 Readers derive the logical tables from the logs: an open table is its files
-minus those consumed by committed batches (an anti join on the file path, so
-rows appended later survive); an archive or the snapshot history is its base
-folder plus the committed attempt folders.  An attempt that stopped before its
-commit is simply never read, and a retry writes a fresh attempt folder.
+minus those consumed by committed batches (Spark drops these while it lists the
+folder, so they are never opened); an archive or the snapshot history is its
+base folder plus the committed attempt folders.  An attempt that stopped before
+its commit is simply never read, and a retry writes a fresh attempt folder.
+
+Batches may overlap in time.  Only the first commit of a batch key counts, and an
+open file belongs to the first commit that took it: copies of its rows in other
+committed batches are left out, so every row is in the archive exactly once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -47,6 +49,8 @@ CLOSE_LOG = StructType(
         StructField("batch_key", StringType(), False),
         StructField("kind", StringType(), False),
         StructField("attempt_path", StringType(), False),
+        StructField("capture_id", StringType(), False),
+        StructField("committed_at", StringType(), False),
         StructField("snapshot_rows", LongType(), False),
         StructField("sales_rows", LongType(), False),
         StructField("lines_rows", LongType(), False),
@@ -87,90 +91,87 @@ class Warehouse:
     def batches(self) -> DataFrame:
         return read_entries(self.spark, self.batch_log, BATCH_LOG)
 
+    def commits(self) -> list[Row]:
+        """The first commit of each batch key, oldest first: one row per close or archive run."""
+        first: dict[str, Row] = {}
+        for entry in sorted(self.closes().collect(), key=lambda e: e["committed_at"]):
+            first.setdefault(entry["batch_key"], entry)
+        return list(first.values())
+
     def is_committed(self, batch_key: str) -> bool:
-        return self.closes().where(F.col("batch_key") == batch_key).limit(1).count() > 0
-
-    def committed_attempts(self) -> list[str]:
-        """Attempt folders of committed batches: one per close, a bounded metadata list."""
-        return [r["attempt_path"] for r in self.closes().select("attempt_path").collect()]
-
-    def consumed_files(self, table: str) -> DataFrame:
-        """Open files of ``table`` taken by committed batches (their first recorded attempt)."""
-        batches = self.batches().where(F.col("table_name") == table)
-        first = batches.groupBy("batch_key").agg(F.min("attempt_id").alias("attempt_id"))
-        committed = self.closes().select("batch_key").distinct()
-        return (
-            batches.join(first, ["batch_key", "attempt_id"]).join(committed, "batch_key")
-            .select(F.col("file_path").alias("_file"))
-            .distinct()
-        )
+        return any(c["batch_key"] == batch_key for c in self.commits())
+
+    def is_closed(self, period: str) -> bool:
+        """Whether this period or a later one has been closed."""
+        return any(c["kind"] == "close" and c["batch_key"] >= period for c in self.commits())
+
+    def taken_files(self, table: str) -> dict[str, list[str]]:
+        """Open files of ``table`` in committed batches, each with the attempts that hold it, oldest first.
+
+        Only file names come to the driver, which lists the same folder anyway.
+        """
+        commits = self.commits()
+        if not commits:
+            return {}
+        captured: dict[tuple[str, str], list[str]] = {}
+        for row in self.batches().where(F.col("table_name") == table).collect():
+            captured.setdefault((row["batch_key"], row["attempt_id"]), []).append(row["file_path"])
+        taken: dict[str, list[str]] = {}
+        for commit in commits:
+            for file in captured.get((commit["batch_key"], commit["capture_id"]), []):
+                taken.setdefault(file, []).append(commit["attempt_path"].rsplit("/", 1)[-1])
+        return taken
 
     # ------------------------------------------------------------ tables
-    def _read_folder(self, path: str, table: str) -> DataFrame | None:
+    def _read_folder(self, table: str) -> DataFrame:
+        """A table's own folder; only history tables may lack one, which counts as empty."""
         try:
-            return self.spark.read.schema(raw_schema(table)).parquet(path)
+            return self.spark.read.schema(raw_schema(table)).parquet(self.folder(table)).withColumn(
+                "_file", F.col("_metadata.file_path")
+            )
         except AnalysisException as err:
-            if _missing(err):
-                return None
+            if table in HISTORY_TABLES and _missing(err):
+                return self.spark.createDataFrame([], raw_schema(table)).withColumn("_file", F.lit(None).cast("string"))
             raise
 
-    def open_files(self, table: str) -> DataFrame:
-        """Rows of an open table's folder with the file each came from, consumed ones included."""
-        df = self._read_folder(self.folder(table), table)
-        if df is None:
-            df = self.spark.createDataFrame([], raw_schema(table))
-            return df.withColumn("_file", F.lit(None).cast("string"))
-        return df.select(*RAW_COLUMNS[table], F.col("_metadata.file_path").alias("_file"))
+    def _committed_rows(self, table: str) -> DataFrame | None:
+        """Rows that committed batches added to a history table, with the file each came from.
+
+        A committed folder that cannot be found is an error.
+        """
+        attempts = [c["attempt_path"] for c in self.commits()]
+        if not attempts:
+            return None
+        with_source = StructType(raw_schema(table).fields + [StructField(SOURCE_FILE, StringType())])
+        written_to = F.col("_metadata.file_path")
+        rows = self.spark.read.schema(with_source).parquet(*[f"{a}/{table}" for a in attempts]).select(
+            *RAW_COLUMNS[table],
+            F.coalesce(F.col(SOURCE_FILE), written_to).alias("_file"),
+            F.substring_index(F.substring_index(written_to, "/", -3), "/", 1).alias("_attempt"),
+        )
+        for open_table, archive in MOVED_TO.items():
+            if archive == table:
+                copies = [(f, late) for f, (_, *others) in self.taken_files(open_table).items() for late in others]
+                if copies:
+                    copied = self.spark.createDataFrame(copies, "_file string, _attempt string")
+                    rows = rows.join(copied, ["_file", "_attempt"], "left_anti")
+        return rows.select(*RAW_COLUMNS[table], "_file")
 
     def table_with_files(self, table: str) -> DataFrame:
-        """The live rows of an open table with the file each came from."""
-        return self.open_files(table).join(self.consumed_files(table), "_file", "left_anti")
+        """The logical table plus ``_file``: the file a row was first written to.
 
-    def table(self, table: str) -> DataFrame:
-        """The logical raw table, with exactly its declared columns."""
-        if table in OPEN_TABLES:
-            return self.table_with_files(table).select(*RAW_COLUMNS[table])
-        if table in HISTORY_TABLES:
-            parts = [self._read_folder(self.folder(table), table)]
-            parts += [self._read_folder(f"{a}/{table}", table) for a in self.committed_attempts()]
-            parts = [p for p in parts if p is not None]
-            if not parts:
-                return self.spark.createDataFrame([], raw_schema(table))
-            return reduce(lambda a, b: a.unionByName(b), parts).select(*RAW_COLUMNS[table])
-        return self._static(table)
-
-    def _static(self, table: str) -> DataFrame:
-        df = self._read_folder(self.folder(table), table)
-        return df if df is not None else self.spark.createDataFrame([], raw_schema(table))
-
-    def table_with_origins(self, table: str) -> DataFrame:
-        """The logical table plus ``_origin``: the file a row was first written to.
-
-        A row moved by a close keeps the origin of its open file, so a reader
-        that remembers processed origins sees a move as no new input.
+        A row moved by a close keeps the name of its open file, so a reader that
+        remembers processed files sees a move as no new input.
         """
-        cols = RAW_COLUMNS[table]
+        rows = self._read_folder(table)
         if table in OPEN_TABLES:
-            return self.table_with_files(table).select(*cols, F.col("_file").alias("_origin"))
-        parts = []
-        base = self._read_folder(self.folder(table), table)
-        if base is not None:
-            parts.append(base.select(*cols, F.col("_metadata.file_path").alias("_origin")))
-        if table in HISTORY_TABLES:
-            with_source = StructType(raw_schema(table).fields + [StructField(SOURCE_FILE, StringType())])
-            for attempt in self.committed_attempts():
-                try:
-                    part = self.spark.read.schema(with_source).parquet(f"{attempt}/{table}")
-                except AnalysisException as err:
-                    if _missing(err):
-                        continue
-                    raise
-                origin = F.coalesce(F.col(SOURCE_FILE), F.col("_metadata.file_path"))
-                parts.append(part.select(*cols, origin.alias("_origin")))
-        if not parts:
-            empty = StructType(raw_schema(table).fields + [StructField("_origin", StringType())])
-            return self.spark.createDataFrame([], empty)
-        return reduce(lambda a, b: a.unionByName(b), parts)
+            return rows.where(~F.col("_file").isin(list(self.taken_files(table))))
+        committed = self._committed_rows(table) if table in HISTORY_TABLES else None
+        return rows if committed is None else rows.unionByName(committed)
+
+    def table(self, table: str) -> DataFrame:
+        """The logical raw table, with exactly its declared columns."""
+        return self.table_with_files(table).select(*RAW_COLUMNS[table])
 
     def tables(self, names: list[str] | None = None) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in (names or list(RAW_COLUMNS))}
@@ -185,7 +186,7 @@ def import_exports(spark: SparkSession, export_root: str, warehouse_root: str) -
     """Copy the raw export tables into a new warehouse folder, one table folder each."""
     wh = Warehouse(spark, warehouse_root)
     for table in RAW_COLUMNS:
-        read_raw(spark, export_root, table, missing_ok=True).write.mode("errorifexists").parquet(
+        read_raw(spark, export_root, table).write.mode("errorifexists").parquet(
             wh.folder(table)
         )
     return wh

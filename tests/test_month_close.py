@@ -1,6 +1,7 @@
 """Month close and archive runs: late arrivals, failed copies, restarts and empty inputs."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopledger.jobs.month_close import CloseRun, CopyMismatchError, archive_batch, month_close
@@ -112,3 +113,56 @@ def test_archived_cells_are_unchanged(spark, workdir):
     archived = Warehouse(spark, wh.root).table("archived_sales").select(*RAW_COLUMNS["open_sales"])
     moved = sorted(map(tuple, archived.collect()), key=str)
     assert all(row in moved for row in raw_open) and (" FIADO " in [r[2] for r in moved])
+
+
+def contents(wh):
+    """All archived and open rows of both tables, in order."""
+    now = Warehouse(wh.spark, wh.root)
+    return {t: sorted(map(str, now.table(t).collect())) for t in TARGETS[1:]}
+
+
+def expected_after_close(before):
+    return {
+        "archived_sales": sorted(before["archived_sales"] + before["open_sales"]),
+        "archived_lines": sorted(before["archived_lines"] + before["open_lines"]),
+        "open_sales": [],
+        "open_lines": [],
+    }
+
+
+def test_a_late_rerun_after_the_next_close_archives_nothing_again(spark, workdir):
+    wh = fresh(spark, workdir)
+    before = contents(wh)
+    CloseRun(wh, "2024-03").capture()
+    month_close(spark, wh.root, "2024-05-01 08:00:00")
+    stock = sorted(map(str, Warehouse(spark, wh.root).table("stock_snapshots").collect()))
+    late = month_close(spark, wh.root, GOLDEN_AS_OF).collect()
+    assert all(r["rows_added"] == 0 and r["rows_removed"] == 0 for r in late)
+    assert contents(wh) == expected_after_close(before)
+    assert sorted(map(str, Warehouse(spark, wh.root).table("stock_snapshots").collect())) == stock
+
+
+@pytest.mark.parametrize("other", [("2024-03", "close"), ("archive-1", "archive")])
+def test_overlapping_batches_archive_each_row_once(spark, workdir, other):
+    wh = fresh(spark, workdir)
+    before = contents(wh)
+    runs = [CloseRun(wh, "2024-03"), CloseRun(wh, *other)]
+    batches = [run.capture() for run in runs]
+    written = []
+    for run, batch in zip(runs, batches):
+        snapshot = run.write_snapshot(batch, "2024-03") if run.kind == "close" else run.write_empty_snapshot()
+        run.write_archive(batch)
+        written.append((snapshot, *run.verify(batch)))
+    counted = [run.commit(*rows) for run, rows in zip(runs, written)]
+    assert counted == [True, other[1] == "archive"]
+    assert contents(wh) == expected_after_close(before)
+    assert Warehouse(spark, wh.root).table("stock_snapshots").where("period = '2024-03'").count() == 4
+
+
+def test_a_missing_committed_folder_is_an_error(spark, workdir):
+    wh = fresh(spark, workdir)
+    run = CloseRun(wh, "2024-03")
+    run.capture()
+    run.commit(0, 6, 7)
+    with pytest.raises(AnalysisException):
+        Warehouse(spark, wh.root).table("archived_sales")
