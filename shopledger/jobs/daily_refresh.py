@@ -18,8 +18,8 @@ from shopledger import DEFAULT_AS_OF
 from shopledger.plans.marts import debtors, inventory_status, monthly_pnl, sales_facts
 from shopledger.plans.shop import Shop
 from shopledger.session import new_workspace
-from shopledger.sinks.export import export_csv
-from shopledger.sinks.publish import publish_mart, read_published
+from shopledger.sinks.export import export_mart, read_export
+from shopledger.sinks.publish import publish_mart, published_version, read_published
 
 MARTS = ["sales_facts", "inventory_status", "monthly_pnl", "debtors"]
 
@@ -65,9 +65,10 @@ def daily_refresh(shop: Shop, marts_root: str, export_root: str | None = None) -
 
 
 def export_dashboard(spark: SparkSession, marts_root: str, export_root: str, marts: list[str] = MARTS) -> None:
-    """Write each published mart as a CSV text file set under ``export_root/<mart>``."""
+    """Write each published mart as a new version of its CSV text file set under ``export_root``."""
     for name in marts:
-        export_csv(read_published(spark, marts_root, name), f"{export_root.rstrip('/')}/{name}")
+        rows = published_version(spark, marts_root, name)["row_count"]
+        export_mart(read_published(spark, marts_root, name), export_root, name, rows)
 
 
 def run_daily_refresh(
@@ -87,10 +88,8 @@ def run_publish_mart(spark: SparkSession, root: str, marts_root: str | None = No
 
 def run_export_dashboard_csv(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
     """Refresh and publish the marts, export them as text and read the P&L export back."""
-    from shopledger.sinks.export import read_csv_text
-
     work_root = work_root or new_workspace(spark, "dashboard")
     marts_root, export_root = f"{work_root}/marts", f"{work_root}/export"
     daily_refresh(Shop(spark, root), marts_root, export_root=export_root)
     columns = read_published(spark, marts_root, "monthly_pnl").columns
-    return read_csv_text(spark, f"{export_root}/monthly_pnl", columns)
+    return read_export(spark, export_root, "monthly_pnl", columns)

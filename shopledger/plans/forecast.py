@@ -1,7 +1,8 @@
 """Next-month demand per product, for planning purchases against minimum stock.
 
-The forecast is a moving average: the units each product sold in the
-``history`` calendar months before the forecast month, divided by
+The month forecast is the next one to start; on the first day of a month, that
+month.  The forecast is a moving average: the units each product sold in the last
+``history`` complete calendar months, divided by
 ``history`` (a month without sales counts as zero).  Sales whose time could
 not be read are left out, since their month is only the run date.  The
 reorder quantity tops stock up to the forecast plus the minimum stock.
@@ -21,9 +22,12 @@ from shopledger.plans.marts import dec, inventory_status, zero_if_null
 from shopledger.plans.shop import Shop
 
 
-def _month_start(as_of: str | dt.datetime) -> dt.datetime:
+def forecast_months(as_of: str | dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """Start of the month of ``as_of`` and of the month to forecast."""
     ts = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
-    return dt.datetime(ts.year, ts.month, 1)
+    current = dt.datetime(ts.year, ts.month, 1)
+    following = dt.datetime(ts.year + ts.month // 12, ts.month % 12 + 1, 1)
+    return current, current if ts.day == 1 else following
 
 
 def demand_forecast(
@@ -35,9 +39,9 @@ def demand_forecast(
     as_of: str | dt.datetime = DEFAULT_AS_OF,
     history: int = 3,
 ) -> DataFrame:
-    """Forecast units for the month of ``as_of`` from the ``history`` months before it."""
-    start_month = _month_start(as_of)
-    end = as_timestamp(start_month)
+    """Forecast units for the next month to start from the last ``history`` complete months."""
+    current_month, forecast_month = forecast_months(as_of)
+    end = as_timestamp(current_month)
     start = F.add_months(end, -history).cast("timestamp_ntz")
     sold = (
         pair_lines(sales.where(~F.col("time_imputed")), lines)
@@ -55,7 +59,7 @@ def demand_forecast(
     need = forecast + F.col("min_stock") - F.col("current_stock")
     return stock.join(sold, "product_id", "left").select(
         "product_id",
-        F.lit(start_month.strftime("%Y-%m")).alias("forecast_month"),
+        F.lit(forecast_month.strftime("%Y-%m")).alias("forecast_month"),
         units.alias("units_history"),
         F.coalesce(F.col("months_sold"), F.lit(0)).cast("bigint").alias("months_with_sales"),
         forecast.alias("forecast_units"),

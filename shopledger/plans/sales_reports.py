@@ -8,6 +8,7 @@ are summed exactly as decimals and rounded to cents only at the end.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from shopledger import DEFAULT_AS_OF
 from shopledger.functions import as_timestamp, label_key, month_key, money
 from shopledger.operators.pairing import (
+    credit_sales,
     is_credit,
     keyed_sales,
     line_amount,
     line_profit,
     pair_lines,
+    settled_sales,
 )
 from shopledger.plans.marts import dec, sales_facts, zero_if_null
 from shopledger.plans.shop import Shop
@@ -292,13 +295,19 @@ def run_late_sales(spark: SparkSession, root: str, open_start: str = "2024-06-01
 
 
 def revenue_reconciliation(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per month: all line amounts against settled plus credit amounts; difference must be 0."""
-    pairs = pair_lines(sales, lines)
-    credit = is_credit()
-    sums = pairs.groupBy(month_key("sold_at").alias("month")).agg(
-        zero_if_null(F.sum(line_amount()), 38, 5).alias("a"),
-        zero_if_null(F.sum(F.when(~credit, line_amount())), 38, 5).alias("s"),
-        zero_if_null(F.sum(F.when(credit, line_amount())), 38, 5).alias("c"),
+    """Per month: all line amounts against settled plus credit amounts; difference must be 0.
+
+    The settled and the credit sales are chosen as the marts choose them, each on its own,
+    so a sale that both or neither of them take shows as a difference.
+    """
+    totals = line_totals(lines)
+    parts = {"a": keyed_sales(sales), "s": settled_sales(sales), "c": credit_sales(sales)}
+    stacked = reduce(
+        DataFrame.unionByName,
+        [rows.select("sale_id", month_key("sold_at").alias("month"), F.lit(part).alias("part")) for part, rows in parts.items()],
+    ).join(totals, "sale_id", "left")
+    sums = stacked.groupBy("month").agg(
+        *(zero_if_null(F.sum(F.when(F.col("part") == part, F.col("amount_exact"))), 38, 5).alias(part) for part in parts)
     )
     return sums.select(
         "month",

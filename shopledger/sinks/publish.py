@@ -31,6 +31,12 @@ def _log_path(marts_root: str) -> str:
     return f"{marts_root.rstrip('/')}/_published"
 
 
+def log_version(spark: SparkSession, marts_root: str, name: str, version: str, path: str, row_count: int) -> None:
+    """Switch readers of ``name`` to a version that has been written in full."""
+    entry = {"mart": name, "version": version, "path": path, "row_count": row_count}
+    append_entry(spark, _log_path(marts_root), entry, PUBLISH_LOG)
+
+
 def publish_mart(df: DataFrame, marts_root: str, name: str) -> int:
     """Write ``df`` as a new version of mart ``name`` and switch readers to it; returns its row count."""
     spark = df.sparkSession
@@ -38,24 +44,14 @@ def publish_mart(df: DataFrame, marts_root: str, name: str) -> int:
     path = f"{marts_root.rstrip('/')}/{name}/v={version}"
     df.write.mode("errorifexists").parquet(path)
     row_count = spark.read.parquet(path).count()
-    append_entry(
-        spark,
-        _log_path(marts_root),
-        {"mart": name, "version": version, "path": path, "row_count": row_count},
-        PUBLISH_LOG,
-    )
+    log_version(spark, marts_root, name, version, path, row_count)
     return row_count
 
 
 def publish_parts(spark: SparkSession, marts_root: str, name: str, paths: list[str], schema: str) -> int:
     """Switch mart ``name`` to a version made of several already written folders."""
     row_count = spark.read.schema(schema).parquet(*paths).count()
-    append_entry(
-        spark,
-        _log_path(marts_root),
-        {"mart": name, "version": new_version(), "path": ",".join(paths), "row_count": row_count},
-        PUBLISH_LOG,
-    )
+    log_version(spark, marts_root, name, new_version(), ",".join(paths), row_count)
     return row_count
 
 

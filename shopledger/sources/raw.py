@@ -41,7 +41,7 @@ SHEET_TABLES = [
 
 # Tables that may legitimately be absent: the archive before the first close,
 # and the optional history tables.
-OPTIONAL_TABLES = {"archived_sales", "archived_lines", "stock_snapshots", "stock_counts", "expenses"}
+OPTIONAL_TABLES = {"archived_sales", "archived_lines", "stock_snapshots", "stock_counts"}
 
 
 def raw_schema(table: str) -> StructType:

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
-from shopledger.plans.forecast import demand_forecast
+from shopledger.plans.forecast import demand_forecast, forecast_months
 from shopledger.plans.marts import inventory_status
 from shopledger.plans.shop import Shop
 
@@ -37,3 +37,9 @@ def test_forecast_is_the_three_month_average(spark, data_root):
         need = expected + max(r["min_stock"] for r in rows) - min(r["current_stock"] for r in rows)
         assert got[pid]["reorder_units"] == max(need, Decimal(0))
         assert got[pid]["forecast_month"] == "2024-07"
+
+
+def test_mid_month_forecasts_the_following_month():
+    starts = {"2024-06-15 12:00:00": (6, 2024, 7), "2024-12-31 12:00:00": (12, 2025, 1), "2024-06-01 00:00:00": (6, 2024, 6)}
+    for as_of, (current, year, month) in starts.items():
+        assert forecast_months(as_of) == (dt.datetime(2024, current, 1), dt.datetime(year, month, 1))

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from shopledger.jobs.month_close import month_close
+from shopledger.plans import sales_reports
 from shopledger.plans.marts import (
     debtors,
     inventory_simple,
@@ -122,3 +123,12 @@ def test_month_close_moves_the_open_tier_and_snapshots_stock(spark, golden, work
     assert every.count() == 6
     again = month_close(spark, root, GOLDEN_AS_OF).collect()
     assert all(r["rows_added"] == 0 and r["rows_removed"] == 0 for r in again)
+
+
+def test_a_sale_missing_from_both_marts_fails_the_reconciliation(spark, golden, monkeypatch):
+    shop = Shop(spark, golden, GOLDEN_AS_OF)
+    assert sales_reports.checked_revenue_reconciliation(shop.sales, shop.lines).count() > 0
+    real = sales_reports.credit_sales
+    monkeypatch.setattr(sales_reports, "credit_sales", lambda sales: real(sales).where("sale_id <> 'S4'"))
+    with pytest.raises(sales_reports.ReconciliationError):
+        sales_reports.checked_revenue_reconciliation(shop.sales, shop.lines)

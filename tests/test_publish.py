@@ -1,12 +1,14 @@
 """Publishing keeps a whole version readable through failures and retries."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopledger.jobs.daily_refresh import MARTS, RefreshError, build_marts, daily_refresh
 from shopledger.plans.shop import Shop
-from shopledger.sinks.export import read_csv_text
+from shopledger.sinks.export import export_mart, read_csv_text, read_export
 from shopledger.sinks.publish import publish_mart, read_published
+from shopledger.sources.raw import read_raw
 from tests.shop_rows import GOLDEN, GOLDEN_AS_OF, write_export
 
 
@@ -84,3 +86,23 @@ def test_entries_of_parallel_writers_all_survive(spark, workdir):
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(lambda k: append_entry(spark, log, {"number": k}, schema), range(40)))
     assert sorted(r.number for r in read_entries(spark, log, schema).collect()) == list(range(40))
+
+
+def test_each_night_exports_a_new_version(spark, workdir):
+    root = write_export(spark, f"{workdir}/export", GOLDEN)
+    marts, dashboard = f"{workdir}/marts", f"{workdir}/dash"
+    daily_refresh(Shop(spark, root, GOLDEN_AS_OF), marts, dashboard)
+    daily_refresh(Shop(spark, root, "2024-05-01 08:00:00"), marts, dashboard)
+    columns = read_published(spark, marts, "monthly_pnl").columns
+    months = [r["month"] for r in read_export(spark, dashboard, "monthly_pnl", columns).collect()]
+    assert "2024-05" in months and "2024-04" not in months and len(months) == len(set(months))
+    failing = spark.range(9).select(F.raise_error(F.lit("disk full")).alias("month"))
+    with pytest.raises(Exception):
+        export_mart(failing, dashboard, "monthly_pnl", 9)
+    assert len(read_export(spark, dashboard, "monthly_pnl", columns).collect()) == len(months)
+
+
+def test_missing_expenses_are_an_error(spark, workdir):
+    with pytest.raises(AnalysisException):
+        read_raw(spark, workdir, "expenses")
+    assert read_raw(spark, workdir, "archived_sales").count() == 0
