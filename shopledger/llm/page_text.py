@@ -133,14 +133,14 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     """The main text of each page: ``page_id``, ``url`` and ``text``, one row per input row.
 
     Blocks are joined by a line feed.  NULL, empty and textless pages give an empty text.
-    Pages without a URL count as one site.
+    Pages without a URL count as one site.  A repeated row counts as one page.
     """
     page = F.xxhash64("page_id", "url")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit("")))
     hashed = pages.select(page.alias("page"), host.alias("host"), "html").mapInArrow(
         _hashes, "page long, host string, hashes array<long>"
     )
-    elements = hashed.select("page", "host", F.explode("hashes").alias("hash"))
+    elements = hashed.select("page", "host", F.explode("hashes").alias("hash")).distinct()
     template = elements.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
     by_page = elements.join(template, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("template"))
     kept = pages.select("page_id", "url")

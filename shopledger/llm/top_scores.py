@@ -87,10 +87,12 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``vec_id`` and ``vector`` (integers).  Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``.  Only vectors of the same length are compared; NULL
-    ids, NULL vectors and NULL components take no part.
+    ids, NULL vectors and NULL components take no part.  A query id that occurs more than
+    once is asked once, with its smallest vector; repeated candidates count as often as
+    they occur.
     """
     whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    rows = queries.where(whole).select("vec_id", "vector").toLocalIterator()
+    rows = queries.where(whole).groupBy("vec_id").agg(F.min("vector").alias("vector")).toLocalIterator()
     schema = "query_id long, vec_id long, score long"
     found = [vectors.sparkSession.createDataFrame([], schema)]
     while block := [(r.vec_id, r.vector) for r in islice(rows, QUERIES_AT_ONCE)]:

@@ -11,8 +11,10 @@ def test_templates_go_and_articles_stay(spark):
         head = "<html><head><title>t</title><script>var a='</p>';</script></head><body><div>Site menu</div>"
         pages.append((k, "https://a.example/x", f"{head}<nav>n{k}</nav>{ARTICLE}<div>Own {k}</div><footer>f"))
     pages += [(50, "https://b.example/", "<div>Site menu</div> tail &am"), (51, None, None), (52, "", ""), (53, "x", "a < b")]
+    pages += [(54, "https://c.example/", "<div>One page sent often</div>")] * 12
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in extract_text(table).collect()}
     assert all(found[k] == f"A & B\nOne two\nThree<four>\nOwn {k}" for k in range(12))
     assert [found[k] for k in (50, 51, 52, 53)] == ["Site menu\ntail &am", "", "", "a < b"]
+    assert found[54] == "One page sent often"
     assert extract_text(table.limit(0)).collect() == []

@@ -13,6 +13,7 @@ def test_top_scores_equal_all_products(spark):
     odd = [(5000, None), (5001, [1, None, 2, 3, 4, 5]), (None, rows[0][1]), (5002, [1, 2]), (5003, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<long>").repartition(3)
     asked = table.where("vec_id % 40 = 0 OR vec_id > 4999")
+    asked = asked.union(asked.where("vec_id < 100"))  # asked twice, answered once
     found = {}
     for r in top_scores(table, asked).collect():
         found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
