@@ -28,6 +28,8 @@ DECAY = 0.6
 LANDMARKS = 300
 #: Labelled texts of each class used for training, at most.
 TRAINING_TEXTS = 1500
+#: Projected values, and pairs of text and word, worked on together.
+VALUES_AT_ONCE = 100_000
 _MARK = 31
 _IMITATED = dict(zip("0134578", "oieastb"))
 
@@ -64,15 +66,25 @@ def _subsequences(symbols: np.ndarray, word: np.ndarray):
 
 
 def _project(letters: tuple[np.ndarray, np.ndarray], words: int, weights: np.ndarray) -> np.ndarray:
-    """Normalised subsequence vectors of the words times a matrix of weights by subsequence."""
-    total, norm = np.zeros((words, *weights.shape[1:])), np.full(words, 1e-9)
-    for word, code, weight in _subsequences(*letters):
-        norm += np.bincount(word, minlength=words) * weight**2
-        if weights.ndim == 1:
-            total += np.bincount(word, weights[code], words) * weight
-        else:
-            np.add.at(total, word, weights[code] * weight)
-    return total / np.sqrt(norm).reshape(-1, *[1] * (weights.ndim - 1))
+    """Normalised subsequence vectors of the words times a matrix of weights by subsequence.
+
+    Blocks of words bound the memory.
+    """
+    symbols, owner = letters
+    projected = np.zeros((words, *weights.shape[1:]))
+    block = max(VALUES_AT_ONCE // max(weights[0].size, 1), 1)
+    for low in range(0, words, block):
+        total = projected[low : low + block]
+        own = slice(*np.searchsorted(owner, [low, low + len(total)]))
+        norm = np.full(len(total), 1e-9)
+        for word, code, weight in _subsequences(symbols[own], owner[own] - low):
+            norm += np.bincount(word, minlength=len(total)) * weight**2
+            if weights.ndim == 1:
+                total += np.bincount(word, weights[code], len(total)) * weight
+            else:
+                np.add.at(total, word, weights[code] * weight)
+        total /= np.sqrt(norm).reshape(-1, *[1] * (weights.ndim - 1))
+    return projected
 
 
 def _word_letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,16 +146,23 @@ def _telling_fragments(symbols: np.ndarray, word: np.ndarray, pairs: np.ndarray,
     own = np.flatnonzero(word[3:] == word[:-3])
     code = symbols[own] << 15 | symbols[own + 1] << 10 | symbols[own + 2] << 5 | symbols[own + 3]
     word = word[own]
-    bounds = np.searchsorted(word, np.arange(pairs[1].max() + 2))
-    sizes = np.diff(bounds)[pairs[1]]
-    at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(bounds[pairs[1]], sizes)
-    held = np.unique(np.repeat(pairs[0], sizes) << 20 | code[at])
-    toxic = labels[held >> 20]
-    seen, clean = (np.bincount(held & 0xFFFFF, own, 1 << 20) for own in (toxic, 1 - toxic))
+    words = pairs[1].max() + 1
+    bounds = np.searchsorted(word, np.arange(words + 1))
+    seen, clean = np.zeros((2, 1 << 20))
+    texts = np.flatnonzero(np.diff(pairs[0], prepend=-1))
+    # Whole texts at a time, so that each counts a fragment once.
+    cuts = np.unique(texts[np.searchsorted(texts, np.arange(0, pairs.shape[1], VALUES_AT_ONCE), "right") - 1])
+    for text, own in zip(np.split(pairs[0], cuts[1:]), np.split(pairs[1], cuts[1:])):
+        sizes = np.diff(bounds)[own]
+        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(bounds[own], sizes)
+        held = np.unique(np.repeat(text, sizes) << 20 | code[at])
+        toxic = labels[held >> 20]
+        seen += np.bincount(held & 0xFFFFF, toxic, 1 << 20)
+        clean += np.bincount(held & 0xFFFFF, 1 - toxic, 1 << 20)
     # Twice as often as in clean texts, and in a few texts at least, gives a margin above 0.
     expected = clean * (labels.sum() / (1 - labels).sum())
     telling = np.log((seen + 0.01) / (2 * expected + 3))
-    best = np.full(pairs[1].max() + 1, -10.0)
+    best = np.full(words, -10.0)
     np.maximum.at(best, word, telling[code])
     return best
 
@@ -162,9 +181,11 @@ def fit_insults(texts: list[str | None], toxic: list[int]) -> InsultModel:
     _, first, word = np.unique(found.hash, return_index=True, return_inverse=True)
     if len(np.unique(labels)) < 2 or not len(first):
         return InsultModel(np.zeros(1 << 15), 0.0 if labels.any() else 1.0)
-    pairs = np.unique(np.stack([found.row, word]), axis=1)
+    pairs = np.stack(np.divmod(np.unique(found.row * len(first) + word), len(first)))
     in_clean = np.bincount(pairs[1], 1 - labels[pairs[0]], len(first))
-    spell = lambda chosen: _letters(data, found.start[first[chosen]], found.end[first[chosen]])
+    start, end = found.start[first], found.end[first]
+    del found, word
+    spell = lambda chosen: _letters(data, start[chosen], end[chosen])
     telling = _telling_fragments(*spell(np.arange(len(first))), pairs, labels)
     in_toxic = np.bincount(pairs[1], labels[pairs[0]], len(first))
     suspects = (telling > 0) & (in_toxic > in_clean)
@@ -195,7 +216,8 @@ def fit_insults(texts: list[str | None], toxic: list[int]) -> InsultModel:
             values, vectors = np.linalg.eigh(_project(own, len(landmarks), spread))
             kept = values > 1e-6 * values.max()
             landmark_map = spread @ (vectors[:, kept] / np.sqrt(values[kept]))
-        insults = [data[found.start[first[w]] : found.end[first[w]]].tobytes() for w in positive]
+            del spread
+        insults = [data[start[w] : end[w]].tobytes() for w in positive]
         insults += [_disguised(w, random) for w in insults for _ in range(2)]
         target = np.r_[np.ones(len(insults)), -np.ones(len(clean))]
         share = np.r_[np.full(len(insults), len(clean) / max(len(insults), 1)), np.ones(len(clean))]
