@@ -3,9 +3,10 @@
 Every text gets a MinHash signature, cut into the labels of several prefix tries (an
 LSH forest).  Texts that share a long prefix in some trie are compared first.  Then the
 prefix is shortened until two texts just at the threshold meet with the target recall,
-and only texts that are not yet in one class are compared again.  Within a trie node,
-texts are compared with the node's first text, never all with all.  Each link is
-verified on the shingles of the whole texts before it counts.
+and only texts that are not yet in one class are compared again.  Texts are compared with
+the first text of their trie node, which joins most copies cheaply.  Nodes that still hold
+several classes are then compared all with all, in pairs of blocks of bounded size.  Each
+link is verified on the shingles of the whole texts before it counts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ TREES = 16
 LONGEST_PREFIX = 8
 _BINS = TREES * LONGEST_PREFIX
 _EMPTY = np.uint64(2**64 - 1)
+#: Texts and characters of one block; two blocks are compared at a time.
+BLOCK_TEXTS = 1_000
+BLOCK_CHARACTERS = 8_000_000
+_SHINGLES_AT_ONCE = 4_096
 
 
 def shortest_prefix(similarity: float, recall: float) -> int:
@@ -112,6 +117,72 @@ def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
     return sizes[2] / np.maximum(sizes[0] + sizes[1] - sizes[2], 1)
 
 
+def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Similarity of the shingles of each text on the left (rows) and each on the right (columns)."""
+    sides = []
+    for column in (left, right):
+        row, hashes = _shingles(all_words(*text_bytes(column), WHITE_SPACE))
+        keys = np.unique(row.astype(np.uint64) << np.uint64(48) | hashes >> np.uint64(16))
+        sides.append(((keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), len(column)))
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(common), _SHINGLES_AT_ONCE):
+        part = common[low : low + _SHINGLES_AT_ONCE]
+        holds = []
+        for row, hashes, texts in sides:
+            at = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+            found = part[at] == hashes
+            holds.append(np.zeros((texts, len(part)), np.float32))
+            holds[-1][row[found], at[found]] = 1
+        shared += holds[0] @ holds[1].T
+    sizes = [np.bincount(row, minlength=texts) for row, _, texts in sides]
+    return shared.astype(float) / np.maximum(sizes[0][:, None] + sizes[1] - shared.astype(float), 1)
+
+
+def _alike(blocks: pa.Table, similarity: float) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The texts of two blocks, or of one block twice, and which of them are similar."""
+    first, second = blocks.column("first")[0].as_py(), blocks.column("second")[0].as_py()
+    block = blocks.column("block").to_numpy()
+    left, right = (blocks.filter(pa.array(block == own)) for own in (first, second))
+    alike = similarities(left.column("text").combine_chunks(), right.column("text").combine_chunks()) >= similarity
+    if first == second:
+        np.fill_diagonal(alike, False)
+    return left, right, alike
+
+
+def _joining_links(blocks: pa.Table, similarity: float) -> pa.Table:
+    """Links between classes, as few as join all texts that similar pairs connect."""
+    left, right, alike = _alike(blocks, similarity)
+    alike &= left.column("class").to_numpy()[:, None] != right.column("class").to_numpy()
+    new_left, new_right = alike.any(axis=1), alike.any(axis=0)
+    links: list[tuple[int, int]] = []
+    for start in np.flatnonzero(new_left):
+        reached = [start] if new_left[start] else []
+        new_left[start] = False
+        while reached:
+            a = reached.pop()
+            for b in np.flatnonzero(alike[a] & new_right):
+                new_right[b] = False
+                more = np.flatnonzero(alike[:, b] & new_left)
+                new_left[more] = False
+                links += [(a, b), *((c, b) for c in more)]
+                reached.extend(more)
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": left.column("text_id").take(pa.array(a)), "b": right.column("text_id").take(pa.array(b))})
+
+
+def _in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts of each group in blocks, repeated so that every two blocks of a group meet once."""
+    sized = members.join(texts.select("text_id", F.length("text").alias("size")), "text_id")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_CHARACTERS)).cast("int")
+    counted = members.join(sized.groupBy("group").agg(needed.alias("blocks")), "group")
+    dealt = counted.withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    return met.select(
+        *members.columns, "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    ).join(texts, "text_id")
+
+
 def _verify(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low in range(0, batch.num_rows, 1000):
@@ -128,6 +199,15 @@ def _with_leaders(nodes: DataFrame, column: str) -> DataFrame:
     return pairs.groupBy(F.col("text_id").alias("b"), F.col("leader").alias("a")).agg(F.count("*").alias("nodes"))
 
 
+def _mixed_nodes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the trie nodes that hold several classes, and more than a first text and one other."""
+    members = nodes.select("text_id", F.explode("short").alias("group"))
+    members = members.join(classes.toDF("text_id", "class"), "text_id", "left")
+    members = members.withColumn("class", F.coalesce("class", "text_id"))
+    mixed = members.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+    return members.join(mixed.where("low <> high AND n > 2").select("group"), "group")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     left = texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
@@ -177,6 +257,11 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
         .where("coalesce(class_a, a) <> coalesce(class_b, b)")
     )
     links = stored(spark, links.union(_verified(apart, compared, similarity)).distinct(), "links")
+    mixed = stored(spark, _mixed_nodes(nodes, connected_components(links)), "mixed-nodes")
+    joining = _in_blocks(mixed, compared).groupBy("group", "first", "second").applyInArrow(
+        lambda blocks: _joining_links(blocks, similarity), "a long, b long"
+    )
+    links = stored(spark, links.union(joining).distinct(), "links")
     classes = connected_components(links).toDF("text_id", "component")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id")

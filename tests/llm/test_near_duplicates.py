@@ -84,3 +84,22 @@ def test_long_chains_become_one_component(spark):
 
 def test_shorter_prefix_for_more_recall():
     assert shortest_prefix(0.8, 0.9) > shortest_prefix(0.8, 0.999)
+
+
+def test_copies_unlike_each_other_join_their_original(spark, monkeypatch):
+    monkeypatch.setattr("shopledger.llm.near_duplicates.BLOCK_TEXTS", 7)
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choice("abcdefgh") for _ in range(6))
+    original = [word() for _ in range(400)]
+    documents = [" ".join(original)]
+    for _ in range(60):
+        copy = list(original)
+        for at in pick.sample(range(0, 400, 8), 8):
+            copy[at] = word()
+        documents.append(" ".join(copy))
+    sets = [_shingles(t) for t in documents]
+    assert all(_similarity(sets[0], s) >= 0.8 for s in sets)
+    assert sum(_similarity(a, b) >= 0.8 for a in sets[1:] for b in sets[1:] if a != b) < 60
+    table = spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string")
+    joined = sum(r.class_id == 0 for r in near_duplicates(table).collect())
+    assert joined >= 60
