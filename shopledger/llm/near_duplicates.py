@@ -6,7 +6,8 @@ prefix is shortened until two texts just at the threshold meet with the target r
 and only texts that are not yet in one class are compared again.  Texts are compared with
 the first text of their trie node, which joins most copies cheaply.  Nodes that still hold
 several classes are then compared all with all, in pairs of blocks of bounded size.  Each
-link is verified on the shingles of the whole texts before it counts.
+link is verified on the shingles of the whole texts before it counts.  The links of a text
+are counted within its class in the same blocks, so that the pairs are never written out.
 """
 
 from __future__ import annotations
@@ -171,6 +172,15 @@ def _joining_links(blocks: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": left.column("text_id").take(pa.array(a)), "b": right.column("text_id").take(pa.array(b))})
 
 
+def _partners(blocks: pa.Table, similarity: float) -> pa.Table:
+    """How many texts of the other block, or of the same one, each text is similar to."""
+    left, right, alike = _alike(blocks, similarity)
+    found = [(left, alike.sum(axis=1))]
+    if blocks.column("first")[0] != blocks.column("second")[0]:
+        found.append((right, alike.sum(axis=0)))
+    return pa.concat_tables([pa.table({"text_id": side.column("text_id"), "partners": pa.array(n)}) for side, n in found])
+
+
 def _in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Texts of each group in blocks, repeated so that every two blocks of a group meet once."""
     sized = members.join(texts.select("text_id", F.length("text").alias("size")), "text_id")
@@ -218,8 +228,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float = 0.995) -> DataFrame:
     """Classes of near duplicates, one row per input row.
 
-    Returns ``doc_id``, ``class_id`` (the smallest id in the class), ``n_links`` (other
-    texts that the document's text was found to be similar to) and ``n_copies`` (rows
+    Returns ``doc_id``, ``class_id`` (the smallest id in the class), ``n_links`` (all
+    other texts of the class that the document's text is similar to) and ``n_copies`` (rows
     with the very same text).  Classes are connected through verified links.  NULL texts
     and texts without words belong to no class but their own, with no links or copies.
     """
@@ -264,10 +274,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     links = stored(spark, links.union(joining).distinct(), "links")
     classes = connected_components(links).toDF("text_id", "component")
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id")
+    members = classes.select("text_id", F.col("component").alias("group"))
+    partners = _in_blocks(members, compared).groupBy("group", "first", "second").applyInArrow(
+        lambda blocks: _partners(blocks, similarity), "text_id long, partners long"
+    )
     described = (
         copies.join(classes, "text_id", "left")
-        .join(degree.agg(F.count("*").alias("n_links")), "text_id", "left")
+        .join(partners.groupBy("text_id").agg(F.sum("partners").alias("n_links")), "text_id", "left")
         .withColumn("component", F.coalesce("component", "text_id"))
     )
     named = described.groupBy("component").agg(F.min("first_id").alias("class_id"))

@@ -50,12 +50,16 @@ def _corpus():
     return list(enumerate(documents, 10))
 
 
-def test_classes_equal_all_pairs(spark):
+def test_classes_and_links_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("shopledger.llm.near_duplicates.BLOCK_TEXTS", 15)
     documents = _corpus()
     blank = [k for k, (_, t) in enumerate(documents) if t == "\x0b"]
     table = spark.createDataFrame(documents, "doc_id long, text string").repartition(5)
     rows = {r.doc_id: r for r in near_duplicates(table).collect()}
     assert [rows[d].class_id for d, _ in documents] == _classes(documents)
+    sets = {t: _shingles(t) for _, t in documents}
+    links = {t: sum(_similarity(own, s) >= 0.8 for other, s in sets.items() if other != t) for t, own in sets.items()}
+    assert [rows[d].n_links for d, _ in documents] == [links[t] for _, t in documents]
     assert all(rows[documents[k][0]].n_copies == 1 for k in blank)
     assert {rows[d].n_copies for d, t in documents if t == "one two"} == {2}
 
