@@ -1,15 +1,17 @@
 """Extract the main text of web pages by removing each site's template.
 
-Every element outside the article is hashed with all that it contains.  Spark counts on
-how many pages of a host each hash occurs; elements that recur on many pages are the
-site's template and are deleted, as are elements that by name or class never hold main
+Every block element is hashed with all that it contains.  Spark counts on how many
+different pages of a host each hash occurs; elements that recur on a large enough share
+of them are the site's template and are deleted, as are elements that by name or class never hold main
 text (menus, adverts, forms, comments and the like).
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from html import unescape
 
@@ -20,8 +22,9 @@ from xxhash import xxh3_64_intdigest
 
 from shopledger.llm.storage import read_table
 
-#: An element is part of the template once it is on this many pages of a host.
+#: An element is part of the template once it is on this many pages of a host and on this share of them.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.1
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -43,77 +46,95 @@ NEVER_TEXT_CLASS = re.compile(
 )
 
 
-def page_blocks(html: str) -> Iterator[tuple[str, list[int]]]:
-    """Blocks of text with the hashes of the elements around them, without what is never main text.
+@dataclass
+class Element:
+    """An element with its place in the page, and whether it never holds main text."""
 
-    Only outermost elements without an article inside are hashed.  Each hash is also
-    reported once with an empty text, so that textless or dropped elements count.
-    """
-    parts: list[str] = []
-    blocks: list[tuple[str, int]] = []
-    stack: list[tuple[str, int, bool, bool]] = []
-    elements: list[tuple[int, int]] = []
-    articles: list[int] = []
-    dropped = 0
-
-    def close_block(at: int) -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            blocks.append((text, at))
+    name: str
+    start: int
+    end: int
+    never_text: bool
+
+
+def _digest(html: str, element: Element) -> int:
+    return xxh3_64_intdigest(html[element.start : element.end].encode("utf-8", "replace"), 7) >> 1
+
+
+def parse(html: str) -> tuple[list[tuple[int, str | None]], list[Element]]:
+    """Pieces of text with their places, None between blocks, and all elements."""
+    pieces: list[tuple[int, str | None]] = []
+    stack: list[tuple[Element, bool]] = []
+    elements: list[Element] = []
 
     def pop(end: int) -> None:
-        nonlocal dropped
-        name, start, drops, in_article = stack.pop()
-        dropped -= drops
-        if name in BLOCKS and not in_article and name not in ("html", "body"):
-            elements.append((start, end))
+        element, _ = stack.pop()
+        element.end = end
+        elements.append(element)
 
     last = 0
     for token in TOKEN.finditer(html):
-        if not dropped:
-            parts.append(html[last : token.start()])
+        pieces.append((last, html[last : token.start()]))
         last = token.end()
         name = (token[3] or "").lower()
         if name in BLOCKS:
-            close_block(token.start())
+            pieces.append((token.start(), None))
         if not name or name in EMPTY:
-            parts.append(" " if name == "br" else "")
+            pieces.append((token.start(), " " if name == "br" else ""))
         elif not token[2]:
             if name == "p":  # a paragraph ends where the next begins
-                while any(s[0] == "p" for s in stack):
+                while any(e.name == "p" for e, _ in stack):
                     pop(token.start())
-            inside = bool(stack) and stack[-1][3] or name in ARTICLE
-            if name in ARTICLE:
-                articles.append(token.start())
-            drops = name in NEVER_TEXT or name == "header" and not inside or bool(NEVER_TEXT_CLASS.search(token[4]))
-            stack.append((name, token.start(), drops, inside))
-            dropped += drops
-        elif any(s[0] == name for s in stack):
-            while stack[-1][0] != name:
+            inside = bool(stack) and stack[-1][1] or name in ARTICLE
+            never = name in NEVER_TEXT or name == "header" and not inside or bool(NEVER_TEXT_CLASS.search(token[4]))
+            stack.append((Element(name, token.start(), len(html), never), inside))
+        elif any(e.name == name for e, _ in stack):
+            while stack[-1][0].name != name:
                 pop(token.start())
             pop(token.end())
-    if not dropped:
-        parts.append(html[last:])
-    close_block(len(html))
+    pieces += [(last, html[last:]), (len(html), None)]
     while stack:
         pop(len(html))
+    return pieces, elements
+
+
+def element_hashes(html: str) -> set[int]:
+    """Hashes of all block elements, each with all that it contains."""
+    return {_digest(html, e) for e in parse(html)[1] if e.name in BLOCKS and e.name not in ("html", "body")}
+
+
+def main_text(html: str, template: set[int]) -> str:
+    """The text outside the template and outside elements that never hold main text."""
+    pieces, elements = parse(html)
+    articles = sorted((e for e in elements if e.name in ARTICLE), key=lambda e: e.start)
+    starts = [e.start for e in articles]
+    # An article that recurs as a whole is the text of all those pages.
+    repeated = [e for e in articles if template and _digest(html, e) in template]
+
+    def holds_article(e: Element) -> bool:
+        return bisect_left(starts, e.start) < bisect_left(starts, e.end)
+
+    def is_template(e: Element) -> bool:
+        if not template or e.name not in BLOCKS or holds_article(e) or _digest(html, e) not in template:
+            return False
+        return not any(a.start < e.start < a.end for a in repeated)
 
-    outer: list[tuple[int, int, int]] = []
-    for start, end in sorted(elements, key=lambda e: (e[0], -e[1])):
-        if not any(start <= a < end for a in articles):
-            if not outer or start >= outer[-1][1]:
-                digest = xxh3_64_intdigest(html[start:end].encode("utf-8", "replace"), 7) >> 1
-                outer.append((start, end, digest))
-    for _, _, digest in outer:
-        yield "", [digest]
-    for text, at in blocks:
-        yield text, [digest for start, end, digest in outer if start < at <= end]
+    dropped = sorted((e.start, e.end) for e in elements if e.never_text or is_template(e))
+    blocks, parts, upto, k = [], [], 0, 0
+    for at, piece in pieces:
+        while k < len(dropped) and dropped[k][0] <= at:
+            upto = max(upto, dropped[k][1])
+            k += 1
+        if piece is None:
+            blocks.append(" ".join(unescape("".join(parts)).split()))
+            parts = []
+        elif at >= upto:
+            parts.append(piece)
+    return "\n".join(filter(None, blocks))
 
 
 def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sorted({h for _, own in page_blocks(html or "") for h in own}) for html in batch.column(2).to_pylist()]
+        found = [sorted(element_hashes(html or "")) for html in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "hashes"]
         )
@@ -121,27 +142,27 @@ def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            known = set(template or ())
-            texts.append("\n".join(t for t, own in page_blocks(html or "") if t and known.isdisjoint(own)))
+        rows = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())
+        texts = [main_text(html or "", set(template or ())) for html, template in rows]
         columns = [batch.column(name) for name in names]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*names, "text"])
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """The main text of each page: ``page_id``, ``url`` and ``text``, one row per input row.
 
     Blocks are joined by a line feed.  NULL, empty and textless pages give an empty text.
-    Pages without a URL count as one site.  A repeated row counts as one page.
+    Pages without a URL count as one site.  Pages of a site with the same content count as one.
     """
-    page = F.xxhash64("page_id", "url")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit("")))
+    page = F.xxhash64(host, "html")
     hashed = pages.select(page.alias("page"), host.alias("host"), "html").mapInArrow(
         _hashes, "page long, host string, hashes array<long>"
     )
     elements = hashed.select("page", "host", F.explode("hashes").alias("hash")).distinct()
-    template = elements.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
+    sites = pages.select(host.alias("host"), page.alias("page")).distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    counts = elements.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
+    template = counts.join(sites, "host").where(F.col("pages") >= F.col("all_pages") * template_share)
     by_page = elements.join(template, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("template"))
     kept = pages.select("page_id", "url")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema) + ", text string"

@@ -18,3 +18,17 @@ def test_templates_go_and_articles_stay(spark):
     assert [found[k] for k in (50, 51, 52, 53)] == ["Site menu\ntail &am", "", "", "a < b"]
     assert found[54] == "One page sent often"
     assert extract_text(table.limit(0)).collect() == []
+
+
+def test_recurring_parts_of_any_wrapper_go_and_copied_pages_stay(spark):
+    pages = []
+    for k in range(12):
+        pages.append((k, "https://a.example/", f"<div><div>Our shops</div><p>Text {k}</p></div>"))
+        pages.append((20 + k, "https://b.example/", f"<main><p>Call us</p><p>Text {k}</p></main>"))
+        pages.append((40 + k, f"https://c.example/{k}", "<div><p>One page, many addresses</p></div>"))
+    pages += [(100 + k, "https://d.example/", f"<div><p>{'Rare' if k < 12 else k}</p><p>Text {k}</p></div>") for k in range(200)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert all(found[k] == found[20 + k] == f"Text {k}" for k in range(12))
+    assert all(found[40 + k] == "One page, many addresses" for k in range(12))
+    assert found[100] == "Rare\nText 0"
