@@ -39,21 +39,29 @@ BLOCKS = set(
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 NEVER_TEXT = set("aside button datalist footer form head iframe menu nav object select svg".split())
+CLASS_VALUES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NEVER_TEXT_CLASS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?"""
-    r"""|footer|menu|nav\w*|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?![a-z])""",
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|promo"
+    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe",
     re.I,
 )
 
 
+def _never_text_class(attributes: str) -> bool:
+    """Whether a whole class name, id or role is one of those that never hold main text."""
+    values = (value for found in CLASS_VALUES.findall(attributes) for value in found)
+    return any(NEVER_TEXT_CLASS.fullmatch(name) for value in values for name in value.split())
+
+
 @dataclass
 class Element:
-    """An element with its place in the page, and whether it never holds main text."""
+    """An element with its place in the page, and whether its name or its class never holds main text."""
 
     name: str
     start: int
     end: int
     never_text: bool
+    never_text_class: bool
 
 
 def _digest(html: str, element: Element) -> int:
@@ -85,8 +93,9 @@ def parse(html: str) -> tuple[list[tuple[int, str | None]], list[Element]]:
                 while any(e.name == "p" for e, _ in stack):
                     pop(token.start())
             inside = bool(stack) and stack[-1][1] or name in ARTICLE
-            never = name in NEVER_TEXT or name == "header" and not inside or bool(NEVER_TEXT_CLASS.search(token[4]))
-            stack.append((Element(name, token.start(), len(html), never), inside))
+            never = name in NEVER_TEXT or name == "header" and not inside
+            by_class = name not in ("html", "body") and _never_text_class(token[4])
+            stack.append((Element(name, token.start(), len(html), never, by_class), inside))
         elif any(e.name == name for e, _ in stack):
             while stack[-1][0].name != name:
                 pop(token.start())
@@ -118,7 +127,10 @@ def main_text(html: str, template: set[int]) -> str:
             return False
         return not any(a.start < e.start < a.end for a in repeated)
 
-    dropped = sorted((e.start, e.end) for e in elements if e.never_text or is_template(e))
+    def is_dropped(e: Element) -> bool:
+        return e.never_text or e.never_text_class and not holds_article(e) or is_template(e)
+
+    dropped = sorted((e.start, e.end) for e in elements if is_dropped(e))
     blocks, parts, upto, k = [], [], 0, 0
     for at, piece in pieces:
         while k < len(dropped) and dropped[k][0] <= at:

@@ -1,6 +1,6 @@
 """Main text of small pages made up for the test."""
 
-from shopledger.llm.page_text import extract_text
+from shopledger.llm.page_text import extract_text, main_text
 
 ARTICLE = "<article><h1>A &amp; B</h1><p>One\n two<br><p><b>Three</b>&lt;four&gt;<!-- x --><div class='comments'>no</div></article>"
 
@@ -32,3 +32,10 @@ def test_recurring_parts_of_any_wrapper_go_and_copied_pages_stay(spark):
     assert all(found[k] == found[20 + k] == f"Text {k}" for k in range(12))
     assert all(found[40 + k] == "One page, many addresses" for k in range(12))
     assert found[100] == "Rare\nText 0"
+
+
+def test_classes_of_wrappers_and_articles_drop_nothing():
+    for wrapper in ("body class='sidebar'", "div class='layout has-sidebar'", "div id=menu", "body class='page right-sidebar'"):
+        page = f"<{wrapper}><article class='post comments'><p>Text</p><div class='big share'>no</div></article>"
+        assert main_text(page, set()) == "Text"
+    assert main_text("<body class='menu'><div class='no-comments'>Text</div><div id='comments'>no</div>", set()) == "Text"
