@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), spans)
 
 
-def with_replacements(text: Column, pattern: str, replacements: Column) -> Column:
-    """The text with each match of the pattern replaced by the array's element for it."""
+def with_replacements(
+    text: Column, pattern: str, replacements: Column, between: Callable[[Column], Column] = lambda kept: kept
+) -> Column:
+    """The text with each match replaced by the array's element for it, and ``between`` applied to the rest."""
     pieces = F.zip_with(
-        F.split(text, pattern, -1), replacements, lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))
+        F.split(text, pattern, -1), replacements, lambda kept, new: F.concat(between(kept), F.coalesce(new, F.lit("")))
     )
     return F.array_join(pieces, "")

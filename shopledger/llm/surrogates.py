@@ -1,7 +1,7 @@
 """Replace personal data with surrogates that keep texts natural.
 
 Emails, card numbers, phone numbers, IPv4 addresses and names after a title are
-detected.  Each distinct entity gets one surrogate, derived from a secret key, of the
+detected, and so are later mentions of such a name without its title.  Each distinct entity gets one surrogate, derived from a secret key, of the
 same type, script, gender and format.  Surrogates that clash with each other or with a
 real entity are drawn again, so different entities stay different, and one entity has
 the same surrogate in every document and notation.
@@ -19,10 +19,16 @@ EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ -]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{4}(?![0-9])"
+#: Numbers with a country code, then French, Russian, Spanish and German ones without.
+OTHER_PHONE = (
+    r"\+[1-9](?:(?:[ ./-]|\) ?| ?\()?[0-9]){7,14}(?![0-9])"
+    r"|(?<![0-9])(?:0[1-9](?:[ .-][0-9]{2}){4}|8[ -]?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}"
+    r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|0[1-9][0-9]{1,3}[ /][0-9]{6,8})(?![0-9])"
+)
 MALE_TITLES = r"(?:Mr\.?|Herr|Monsieur|Señor|господин|Господин)"
 FEMALE_TITLES = r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|госпожа|Госпожа)"
 NAME = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join([EMAIL, ADDRESS, CARD, PHONE, NAME])
+ENTITY = "|".join([EMAIL, ADDRESS, CARD, PHONE, OTHER_PHONE, NAME])
 
 #: Syllables of surrogate names, and their endings by gender; surnames end in the last one.
 SYLLABLES = {
@@ -35,6 +41,8 @@ ENDINGS = {"latin": {"male": "n", "female": "na", "surname": "rt"}, "cyrillic":
 def _entity_keys(mention: Column) -> Column:
     """The entities behind a mention, as ``kind:canonical value``; a full name has two."""
     digits = F.regexp_replace(mention, "[^0-9]", "")
+    # One number is the same entity with its country code and with the 0 that replaces it.
+    subscriber = F.regexp_replace(digits, F.when(mention.startswith("+"), "^(?:1|7|33|34|49)").otherwise("^0"), F.lit(""))
     words = F.split(F.regexp_replace(mention, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES}) ", ""), " ")
     gender = F.when(mention.rlike(rf"^{FEMALE_TITLES} "), "female").otherwise("male")
     script = F.when(mention.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
@@ -43,9 +51,9 @@ def _entity_keys(mention: Column) -> Column:
     return (
         F.when(mention.contains("@"), F.array(F.concat(F.lit("email:"), F.lower(mention))))
         .when(mention.rlike(r"^\p{L}"), F.when(F.size(words) > 1, F.array(first, surname)).otherwise(F.array(surname)))
-        .when(mention.rlike(r"^[0-9.]+$") & mention.contains("."), F.array(F.concat(F.lit("address:"), mention)))
+        .when(mention.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), F.array(F.concat(F.lit("address:"), mention)))
         .when((F.length(digits) == 16) & ~mention.startswith("+"), F.array(F.concat(F.lit("card:"), digits)))
-        .otherwise(F.array(F.concat(F.lit("phone:"), F.right(digits, F.lit(10)))))
+        .otherwise(F.array(F.concat(F.lit("phone:"), F.right(subscriber, F.lit(10)))))
     )
 
 
@@ -136,6 +144,19 @@ def _rendered(mention: Column, surrogates: Column) -> Column:
     )
 
 
+def _with_bare_names(text: Column, surrogates: Column) -> Column:
+    """The text with the document's names replaced where they stand without a title."""
+    kinds = [f"{role}-{script}:" for script in ENDINGS for role in ("surname", "male", "female")]
+
+    def one(word: Column) -> Column:
+        known = [F.try_element_at(surrogates, F.concat(F.lit(kind), word)) for kind in kinds]
+        return F.when(word.rlike(r"^\p{Lu}"), F.coalesce(*known, word)).otherwise(word)
+
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    has_names = F.exists(F.map_keys(surrogates), lambda key: key.startswith("surname-"))
+    return F.when(has_names, F.array_join(F.transform(words, one), "")).otherwise(text)
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The same rows and columns with surrogates in ``text``.
 
@@ -159,7 +180,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates")
     )
     new = F.transform("mentions", lambda m: _rendered(m, F.col("surrogates")))
-    changed = affected.join(by_row, "row_id").withColumn("new_text", with_replacements(F.col("row.text"), ENTITY, new))
+    changed = affected.join(by_row, "row_id").withColumn("new_text", with_replacements(
+        F.col("row.text"), ENTITY, new, lambda kept: _with_bare_names(kept, F.col("surrogates"))
+    ))
     changed = changed.select(
         *(F.col("new_text").alias(n) if n == "text" else F.col(f"row.`{n}`").alias(n) for n in names)
     )

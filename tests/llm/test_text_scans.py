@@ -60,3 +60,22 @@ def test_surrogates_keep_identity_and_format(spark):
     assert names[1] == names[3] and len(set(names)) == 4 and names[2].endswith("na")
     assert re.fullmatch(r"Г. госпожа [А-я]+на [А-я]+ко", found[4]) and "Анна" not in found[4]
     assert replace_personal_data(table.limit(0), "key").collect() == []
+
+
+def test_bare_names_and_foreign_phone_numbers_are_replaced(spark):
+    texts = [
+        "Mr. John Smith came. Smith said John's Smithy is shut.",
+        "Call +33 1 23 45 67 89 or 01 23 45 67 89.", "Call 01.23.45.67.89, 8 (495) 123-45-67 or +7 495 123-45-67.",
+        "Call 612 34 56 78 or 030 12345678.", "Smith and John without a title",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(table, "key").collect()}
+    first, last = re.match(r"Mr\. (\w+) (\w+) came", found[0]).groups()
+    assert found[0] == f"Mr. {first} {last} came. {last} said {first}'s Smithy is shut." and last != "Smith"
+    french = re.fullmatch(r"Call \+33 (\d(?: \d\d){4}) or 0(\d(?: \d\d){4})\.", found[1]).groups()
+    assert french[0] == french[1] != "1 23 45 67 89"
+    dotted, local, abroad = re.fullmatch(r"Call 0([\d.]+), 8 \((.+) or \+7 (.+)\.", found[2]).groups()
+    assert dotted == french[0].replace(" ", ".") and local.replace(")", "") == abroad != "495 123-45-67"
+    assert re.fullmatch(r"Call \d{3} \d\d \d\d \d\d or 0\d\d \d{8}\.", found[3])
+    assert "612 34" not in found[3] and "12345678" not in found[3]
+    assert found[4] == texts[4]
