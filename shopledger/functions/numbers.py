@@ -1,8 +1,8 @@
 """Number reading and money rounding.
 
 A cell is read as a number only when, after trimming, it is plain decimal
-notation: an optional sign, digits, an optional fraction and an optional
-exponent (``"1e3"`` is 1000).  Anything else (``"1,5"``, ``"NaN"``, ``"Bs 5"``,
+notation: an optional sign, digits with at most one point (``".5"`` is 0.5 and
+``"5."`` is 5) and an optional exponent (``"1e3"`` is 1000).  Anything else (``"1,5"``, ``"NaN"``, ``"Bs 5"``,
 blank) is unreadable.  Reading goes straight to a decimal type, so rounding is
 half away from zero and a value too large for the type is unreadable too.
 """
@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from shopledger.functions.text import _col, clean_text, trim_text
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def read_decimal(c: Column | str, precision: int, scale: int, trimmed: bool = False) -> Column:

@@ -16,6 +16,15 @@ STATUS_NEGATIVE = "REVISAR: Stock Negativo"
 STATUS_LOW = "ALERTA: Stock Bajo"
 STATUS_OK = "OK"
 
+# Type of an expense that recurs every month, lower-cased.
+FIXED_EXPENSE = "fijo"
+
+# Month names as they are typed in expense descriptions, lower-cased.
+MONTH_NAMES = [
+    "enero", "febrero", "marzo", "abril", "mayo", "junio",
+    "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre",
+]
+
 # Allowed payment methods and expense types, lower-cased.
 PAYMENT_METHODS = ["efectivo", "tarjeta", "qr", "fiado"]
 EXPENSE_TYPES = ["fijo", "variable"]

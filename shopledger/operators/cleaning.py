@@ -120,6 +120,25 @@ def clean_expenses(expenses: DataFrame) -> DataFrame:
     )
 
 
+def clean_repayments(repayments: DataFrame) -> DataFrame:
+    """Payments of customers towards their credit; names default as on sales, amounts in cents."""
+    return with_day_month_year(trimmed(repayments), "paid_on", "_paid_on").select(
+        text_or_default("customer", NO_CUSTOMER, True).alias("customer"),
+        F.col("_paid_on").alias("paid_on"),
+        read_decimal_or_zero("amount", 10, 2, True).alias("amount"),
+    )
+
+
+def clean_purchases(purchases: DataFrame) -> DataFrame:
+    """Deliveries to the shop, with quantities and costs typed as on sale lines."""
+    return with_day_month_year(trimmed(purchases), "received_on", "_received_on").select(
+        clean_text("product_id", True).alias("product_id"),
+        F.col("_received_on").alias("received_on"),
+        read_decimal_or_zero("quantity", 12, 3, True).alias("quantity"),
+        read_decimal_or_zero("unit_cost", 10, 2, True).alias("unit_cost"),
+    )
+
+
 def clean_stock_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows; an unreadable closing stock is NULL, and ids are not repaired."""
     return trimmed(snapshots).select(

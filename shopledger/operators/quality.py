@@ -160,6 +160,8 @@ MAX_LENGTHS: dict[str, int] = {
     "description": 150,
     "category_name": 50,
     "product_id": 50,
+    "payment_method": 20,
+    "expense_type": 20,
 }
 
 # Allowed labels, compared trimmed and lower-cased.

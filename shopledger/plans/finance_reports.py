@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger import DEFAULT_AS_OF
-from shopledger.functions import label_key, month_key, money
+from shopledger.functions import label_key, month_key, money, trim_text
+from shopledger.labels import FIXED_EXPENSE, MONTH_NAMES
 from shopledger.plans.marts import dec, monthly_pnl, monthly_revenue
 from shopledger.plans.shop import Shop
 
@@ -93,3 +94,43 @@ def expense_breakdown_monthly(expenses: DataFrame) -> DataFrame:
 
 def run_expense_breakdown_monthly(spark: SparkSession, root: str) -> DataFrame:
     return expense_breakdown_monthly(Shop(spark, root).expenses)
+
+
+# The text before the first month name that stands as a word of its own.
+BEFORE_MONTH = rf"(?s)^(.*?(?:^|[^\pL\pM\pN_]))(?:{'|'.join(MONTH_NAMES)})(?:[^\pL\pM\pN_]|$)"
+
+
+def fixed_expense_gaps(expenses: DataFrame) -> DataFrame:
+    """Fixed costs per item and month, from the item's first month to the last month of any.
+
+    Descriptions name the month (``Luz Marzo``), so the item is the text before it.  A month
+    without a row for the item has amount 0 and ``recorded`` false: rent or power that was
+    never typed in makes that month's profit look too high.
+    """
+    described = expenses.where(
+        (label_key("expense_type") == FIXED_EXPENSE) & F.col("description").isNotNull() & F.col("spent_on").isNotNull()
+    ).withColumn("text", F.lower("description"))
+    named = trim_text(F.regexp_extract("text", BEFORE_MONTH, 1))
+    monthly = (
+        described.select(
+            F.when(named != "", named).otherwise(F.col("text")).alias("item"),
+            F.trunc("spent_on", "month").alias("first_day"),
+            "amount",
+        )
+        .groupBy("item", "first_day")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    last = monthly.select(F.max("first_day")).scalar()
+    calendar = monthly.groupBy("item").agg(F.min("first_day").alias("start")).select(
+        "item", F.explode(F.sequence("start", last, F.expr("INTERVAL 1 MONTH"))).alias("first_day")
+    )
+    return calendar.join(monthly, ["item", "first_day"], "left").select(
+        "item",
+        month_key("first_day").alias("month"),
+        money(F.coalesce("amount", F.lit(0).cast("decimal(20,2)"))).alias("amount"),
+        F.col("amount").isNotNull().alias("recorded"),
+    )
+
+
+def run_fixed_expense_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return fixed_expense_gaps(Shop(spark, root).expenses)

@@ -69,3 +69,11 @@ class Shop:
     @cached_property
     def counts(self) -> DataFrame:
         return cleaning.clean_stock_counts(self.raw("stock_counts"))
+
+    @cached_property
+    def repayments(self) -> DataFrame:
+        return cleaning.clean_repayments(self.raw("repayments"))
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return cleaning.clean_purchases(self.raw("purchases"))

@@ -56,9 +56,9 @@ trimmed_lines AS (
 ),
 cl AS (
     SELECT tier, line_id, sale_id, product_id,
-        coalesce(CASE WHEN regexp_full_match(q, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(q AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS quantity,
-        coalesce(CASE WHEN regexp_full_match(c, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(c AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS unit_cost,
-        coalesce(CASE WHEN regexp_full_match(p, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(p AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS unit_price
+        coalesce(CASE WHEN regexp_full_match(q, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(q AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS quantity,
+        coalesce(CASE WHEN regexp_full_match(c, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(c AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS unit_cost,
+        coalesce(CASE WHEN regexp_full_match(p, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(p AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS unit_price
     FROM trimmed_lines
 ),
 trimmed_products AS (
@@ -74,10 +74,10 @@ trimmed_products AS (
 ),
 cp AS (
     SELECT product_id, category_id, product_name,
-        coalesce(CASE WHEN regexp_full_match(lc, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(lc AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS list_cost,
-        coalesce(CASE WHEN regexp_full_match(lp, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(lp AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS list_price,
-        coalesce(CASE WHEN regexp_full_match(ist, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(ist AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS initial_stock,
-        coalesce(CASE WHEN regexp_full_match(mst, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(mst AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS min_stock
+        coalesce(CASE WHEN regexp_full_match(lc, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(lc AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS list_cost,
+        coalesce(CASE WHEN regexp_full_match(lp, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(lp AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS list_price,
+        coalesce(CASE WHEN regexp_full_match(ist, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(ist AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS initial_stock,
+        coalesce(CASE WHEN regexp_full_match(mst, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(mst AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS min_stock
     FROM trimmed_products
 ),
 trimmed_expenses AS (
@@ -98,7 +98,7 @@ ce AS (
                 lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 1), 2, '0')), '%Y-%m-%d') AS DATE)
         END AS spent_on,
         expense_type, description,
-        coalesce(CASE WHEN regexp_full_match(a, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(a AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS amount
+        coalesce(CASE WHEN regexp_full_match(a, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(a AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS amount
     FROM trimmed_expenses
 ),
 trimmed_snapshots AS (
@@ -110,7 +110,7 @@ trimmed_snapshots AS (
 ),
 css AS (
     SELECT product_id, period,
-        CASE WHEN regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(s AS DECIMAL(12,3)) END AS closing_stock
+        CASE WHEN regexp_full_match(s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(s AS DECIMAL(12,3)) END AS closing_stock
     FROM trimmed_snapshots
 ),
 ol AS (
@@ -124,7 +124,7 @@ trimmed_counts AS (
 ),
 csc AS (
     SELECT product_id,
-        CASE WHEN regexp_full_match(s, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN try_cast(s AS DECIMAL(12,3)) END AS counted_stock,
+        CASE WHEN regexp_full_match(s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(s AS DECIMAL(12,3)) END AS counted_stock,
         CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN
             CAST(try_strptime(printf('%s-%s-%s',
                 regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3),
@@ -136,4 +136,26 @@ csc AS (
 ccat AS (
     SELECT nullif(regexp_replace(category_id, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS category_id, nullif(regexp_replace(category_name, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS category_name
     FROM categories
+),
+crp AS (
+    SELECT customer, CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN
+            CAST(try_strptime(printf('%s-%s-%s',
+                regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3),
+                lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 2), 2, '0'),
+                lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 1), 2, '0')), '%Y-%m-%d') AS DATE)
+        END AS paid_on,
+        coalesce(CASE WHEN regexp_full_match(a, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(a AS DECIMAL(10,2)) END, 0)::DECIMAL(10,2) AS amount
+    FROM (SELECT coalesce(nullif(regexp_replace(customer, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), 'Sin Nombre') AS customer,
+        coalesce(regexp_replace(paid_on, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS d, coalesce(regexp_replace(amount, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS a FROM repayments)
+),
+cpu AS (
+    SELECT product_id, CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN
+            CAST(try_strptime(printf('%s-%s-%s',
+                regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3),
+                lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 2), 2, '0'),
+                lpad(regexp_extract(d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 1), 2, '0')), '%Y-%m-%d') AS DATE)
+        END AS received_on,
+        coalesce(CASE WHEN regexp_full_match(q, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast(q AS DECIMAL(12,3)) END, 0)::DECIMAL(12,3) AS quantity
+    FROM (SELECT nullif(regexp_replace(product_id, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS product_id,
+        coalesce(regexp_replace(received_on, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS d, coalesce(regexp_replace(quantity, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS q FROM purchases)
 )

@@ -25,6 +25,8 @@ RAW_COLUMNS: dict[str, list[str]] = {
     "expenses": ["expense_id", "spent_on", "expense_type", "description", "amount"],
     "stock_snapshots": ["product_id", "period", "closing_stock"],
     "stock_counts": ["product_id", "counted_stock", "counted_on"],
+    "repayments": ["customer", "paid_on", "amount"],
+    "purchases": ["product_id", "received_on", "quantity", "unit_cost"],
 }
 
 # Tables that are typed by hand into sheets (categories is a fixed lookup).
@@ -41,7 +43,7 @@ SHEET_TABLES = [
 
 # Tables that may legitimately be absent: the archive before the first close,
 # and the optional history tables.
-OPTIONAL_TABLES = {"archived_sales", "archived_lines", "stock_snapshots", "stock_counts"}
+OPTIONAL_TABLES = {"archived_sales", "archived_lines", "stock_snapshots", "stock_counts", "repayments", "purchases"}
 
 
 def raw_schema(table: str) -> StructType:

@@ -25,7 +25,7 @@ def test_trimming_removes_every_kind_of_white_space(spark):
 def test_number_rule(spark):
     values = ["", "abc", "NaN", "1,5", " 3 ", "1e3", "-1", "+2.5", "2.0005", "-2.0005", "Bs 5", "5.", ".5", None, "1e30"]
     got = [r[0] for r in one_column(spark, values).select(read_decimal_or_zero("v", 12, 3)).collect()]
-    expected = ["0", "0", "0", "0", "3", "1000", "-1", "2.5", "2.001", "-2.001", "0", "0", "0", "0", "0"]
+    expected = ["0", "0", "0", "0", "3", "1000", "-1", "2.5", "2.001", "-2.001", "0", "5", "0.5", "0", "0"]
     assert got == [Decimal(e) for e in expected]
 
 

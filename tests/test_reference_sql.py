@@ -2,8 +2,9 @@
 
 import pytest
 
-from shopledger.jobs import daily_refresh
+from shopledger.jobs import daily_refresh, resent_rows
 from shopledger.plans import (
+    basket_reports,
     checks,
     cleaned,
     credit_reports,
@@ -68,6 +69,11 @@ PLANS = {
     "stock_rollforward": stock_reports.run_stock_rollforward,
     "snapshot_changes": stock_reports.run_snapshot_changes,
     "freeze_prices": stock_reports.run_freeze_prices,
+    "credit_aging": credit_reports.run_credit_aging,
+    "fixed_expense_gaps": finance_reports.run_fixed_expense_gaps,
+    "stock_shrinkage": stock_reports.run_stock_shrinkage,
+    "products_bought_together": basket_reports.run_products_bought_together,
+    "revenue_without_copies": resent_rows.run_remove_resent_rows,
     "monthly_pnl_text": daily_refresh.run_export_dashboard_csv,
 }
 # Statements that describe inputs of the live streams rather than a batch plan.
@@ -83,7 +89,7 @@ def test_plan_matches_reference_on_odd_tables(spark, data_root, name):
     assert_same_rows(PLANS[name](spark, f"{data_root}/odd"), reference_sql(name), f"{data_root}/odd")
 
 
-@pytest.mark.parametrize("name", ["sales_facts", "monthly_pnl", "inventory_status", "debtors", "malformed_cells", "stock_rollforward"])
+@pytest.mark.parametrize("name", ["sales_facts", "monthly_pnl", "inventory_status", "debtors", "malformed_cells", "stock_rollforward", "credit_aging", "fixed_expense_gaps", "stock_shrinkage", "products_bought_together", "revenue_without_copies"])
 def test_plan_matches_reference_at_sf001(spark, data_root, name):
     assert_same_rows(PLANS[name](spark, f"{data_root}/sf0.01"), reference_sql(name), f"{data_root}/sf0.01")
 
