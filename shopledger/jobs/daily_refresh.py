@@ -20,10 +20,15 @@ from shopledger.plans.shop import Shop
 from shopledger.session import new_workspace
 from shopledger.sinks.export import export_mart, read_export
 from shopledger.sinks.publish import publish_mart, published_version, read_published
+from shopledger.sources.csv_exports import read_csv_table
 
 MARTS = ["sales_facts", "inventory_status", "monthly_pnl", "debtors"]
 
 
+# Raw tables that the marts are built from.
+MART_TABLES = ["open_sales", "archived_sales", "open_lines", "archived_lines", "products", "expenses", "stock_snapshots"]
+
+
 class RefreshError(RuntimeError):
     """One or more marts could not be published; the others were."""
 
@@ -64,6 +69,18 @@ def daily_refresh(shop: Shop, marts_root: str, export_root: str | None = None) -
     return spark.createDataFrame([(m, counts[m]) for m in MARTS], "mart string, row_count bigint")
 
 
+def refresh_from_csv(
+    spark: SparkSession, csv_root: str, marts_root: str, as_of: str | dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The nightly refresh over a folder of CSV sheet exports; returns (mart, row_count).
+
+    The headers of all tables are checked before anything is built, so a missing file or
+    column ends the run with the published marts as they were.
+    """
+    tables = {t: read_csv_table(spark, csv_root, t) for t in MART_TABLES}
+    return daily_refresh(Shop(spark, as_of=as_of, tables=tables), marts_root)
+
+
 def export_dashboard(spark: SparkSession, marts_root: str, export_root: str, marts: list[str] = MARTS) -> None:
     """Write each published mart as a new version of its CSV text file set under ``export_root``."""
     for name in marts:

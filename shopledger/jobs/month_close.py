@@ -94,8 +94,12 @@ class CloseRun:
 
     # step 3
     def capture(self) -> Batch:
-        """Fix the batch: reuse the first recorded file list of this key, or record one now."""
-        recorded = self.wh.batches().where(F.col("batch_key") == self.batch_key)
+        """Fix the batch: reuse the first recorded file list of this key, or record one now.
+
+        After an undo the month may have been corrected, so older lists no longer count.
+        """
+        since = self.wh.undone().get(self.batch_key, "")
+        recorded = self.wh.batches().where((F.col("batch_key") == self.batch_key) & (F.col("attempt_id") > since))
         first = recorded.agg(F.min("attempt_id").alias("a")).collect()[0]["a"]
         if first is None:
             first = self.attempt_id
@@ -216,6 +220,26 @@ def month_close(
     return _result(spark, snapshot_rows, sales_rows, lines_rows)
 
 
+def undo_month_close(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Take back the latest month close, so that the month can be corrected and closed again.
+
+    The batch returns to the open tables as it was, and its rows leave the archives and the
+    snapshot history; rows that arrived since stay open.  The close is taken back by one log
+    entry, so a run that stops before it has changed nothing and can be repeated.  Returns
+    each table's rows before (``rows_closed``) and after (``rows_reopened``); without a
+    committed close both are the same.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    before = {t: wh.table(t).count() for t in CLOSE_TARGETS}
+    closes = [c["batch_key"] for c in wh.commits() if c["kind"] == "close"]
+    if closes:
+        wh.undo(closes[-1])
+    after = {t: wh.table(t).count() for t in CLOSE_TARGETS}
+    return spark.createDataFrame(
+        [(t, before[t], after[t]) for t in CLOSE_TARGETS], "table_name string, rows_closed bigint, rows_reopened bigint"
+    )
+
+
 def archive_batch(spark: SparkSession, warehouse_root: str, batch_key: str | None = None) -> DataFrame:
     """Move every open sale and line to the archives; returns row counts before and after."""
     wh = Warehouse(spark, warehouse_root)

@@ -54,7 +54,7 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err)
 
 
@@ -70,7 +70,7 @@ def read_raw(spark: SparkSession, root: str, table: str, missing_ok: bool | None
     try:
         return spark.read.schema(schema).parquet(table_path(root, table))
     except AnalysisException as err:
-        if missing_ok and _is_missing_path(err):
+        if missing_ok and is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 

@@ -2,12 +2,14 @@
 
 Plain Parquet files cannot delete rows, and the capture app keeps appending
 while a close runs.  The warehouse therefore treats every table folder as
-append-only and keeps two small log tables:
+append-only and keeps three small log tables:
 
 * ``_batches`` - for each batch (a close period or an archive run), the open
   files it captured, recorded once at its start;
 * ``_closes``  - one row per committed batch, naming the attempt folder that
   holds its archived rows and snapshot rows.  Appending this row is the commit.
+* ``_undone``  - one row per batch taken back.  All that was captured and committed under
+  its key before then no longer counts, so its open files are open again.
 
 Readers derive the logical tables from the logs: an open table is its files
 minus those consumed by committed batches (Spark drops these while it lists the
@@ -27,8 +29,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shopledger.sinks.commit_log import read_entries
-from shopledger.sources.raw import RAW_COLUMNS, raw_schema, read_raw
+from shopledger.sinks.commit_log import append_entry, new_version, read_entries
+from shopledger.sources.raw import RAW_COLUMNS, is_missing_path, raw_schema, read_raw
 
 OPEN_TABLES = ["open_sales", "open_lines"]
 # Column that archived copies carry: the open file each row was captured from.
@@ -58,8 +60,7 @@ CLOSE_LOG = StructType(
 )
 
 
-def _missing(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err)
+UNDO_LOG = StructType([StructField("batch_key", StringType(), False), StructField("undone_at", StringType(), False)])
 
 
 class Warehouse:
@@ -81,6 +82,10 @@ class Warehouse:
     def close_log(self) -> str:
         return f"{self.root}/_closes"
 
+    @property
+    def undo_log(self) -> str:
+        return f"{self.root}/_undone"
+
     def attempt_folder(self, batch_key: str, attempt_id: str) -> str:
         return f"{self.root}/_attempts/{batch_key}/{attempt_id}"
 
@@ -91,11 +96,22 @@ class Warehouse:
     def batches(self) -> DataFrame:
         return read_entries(self.spark, self.batch_log, BATCH_LOG)
 
+    def undone(self) -> dict[str, str]:
+        """When each batch key was last taken back."""
+        undone = read_entries(self.spark, self.undo_log, UNDO_LOG).groupBy("batch_key").agg(F.max("undone_at"))
+        return dict(map(tuple, undone.collect()))
+
+    def undo(self, batch_key: str) -> None:
+        """Take a batch back: one appended row, so readers see the close either whole or not at all."""
+        append_entry(self.spark, self.undo_log, {"batch_key": batch_key, "undone_at": new_version()}, UNDO_LOG)
+
     def commits(self) -> list[Row]:
-        """The first commit of each batch key, oldest first: one row per close or archive run."""
+        """The first commit of each batch key since it was last undone, oldest first."""
+        undone = self.undone()
         first: dict[str, Row] = {}
         for entry in sorted(self.closes().collect(), key=lambda e: e["committed_at"]):
-            first.setdefault(entry["batch_key"], entry)
+            if entry["committed_at"] > undone.get(entry["batch_key"], ""):
+                first.setdefault(entry["batch_key"], entry)
         return list(first.values())
 
     def is_committed(self, batch_key: str) -> bool:
@@ -130,7 +146,7 @@ class Warehouse:
                 "_file", F.col("_metadata.file_path")
             )
         except AnalysisException as err:
-            if table in HISTORY_TABLES and _missing(err):
+            if table in HISTORY_TABLES and is_missing_path(err):
                 return self.spark.createDataFrame([], raw_schema(table)).withColumn("_file", F.lit(None).cast("string"))
             raise
 
