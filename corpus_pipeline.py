@@ -19,30 +19,51 @@ from shopledger.llm.surrogates import replace_personal_data
 from shopledger.llm.toxicity import train, with_toxicity
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A name that no column of the documents has."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and the name of that column.
+
+    Ids may be missing or repeated, so decisions are joined on rows.  Documents come from
+    stored files, which give a row the same number whenever they are read.
+    """
+    row = _unused(docs, "row")
+    return docs.withColumn(row, F.monotonically_increasing_id()), row
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the insult model, trained on the labelled ones, does not reject."""
     model = train(docs, read_table(spark, root, "labels"))
-    return with_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = _unused(docs, "toxicity")
+    return with_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id.
+    """One document of each class of near duplicates: the one with the smallest id.
 
-    Documents without an id are kept.  An id that occurs more than once keeps one row.
+    Documents without an id go before those with one.  Different texts stay, also under one id.
     """
-    later = near_duplicates(docs).where("doc_id > class_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").drop("count")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(docs.columns)
+    numbered, row = _numbered(docs)
+    classes = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "class_id")
+    classes = stored(spark, classes, "classes")
+    shared = classes.groupBy("class_id").count().where("count > 1").select("class_id")
+    members = classes.join(shared, "class_id").join(numbered.select(row, "doc_id"), row)
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias("first"))
+    later = members.join(first, "class_id").where(F.col(row) != F.col("first")).select(row)
+    return numbered.join(later, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, root, "benchmark")).where("contaminated")
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    numbered, row = _numbered(docs)
+    hits = benchmark_hits(numbered.select(F.col(row).alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    hit = hits.where("contaminated").select(F.col("doc_id").alias(row))
+    return numbered.join(hit, row, "left_anti").select(docs.columns)
 
 
 def replace_identities(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

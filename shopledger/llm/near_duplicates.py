@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shopledger.llm.components import connected_components
 from shopledger.llm.storage import read_table, stored
 from shopledger.llm.words import WHITE_SPACE, Words, all_words, find_words, hash_windows, mix, text_bytes
+from shopledger.llm.worker_memory import returns_memory
 
 SHINGLE_WORDS = 5
 TREES = 16
@@ -91,6 +92,7 @@ def _trie_nodes(signature: np.ndarray, prefix: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+@returns_memory
 def _sign(batches: Iterable[pa.RecordBatch], prefixes: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))

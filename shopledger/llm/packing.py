@@ -6,7 +6,7 @@ to the sequence that can still take it under all three and scores best, either b
 smallest weighted residual norm afterwards or by the largest weighted dot product of
 what the piece needs and what is left.
 
-A Python worker tokenises each distinct word once and looks it up from then on.  Only lengths travel;
+Each task tokenises a distinct word once and looks it up from then on.  Only lengths travel;
 random groups of pieces of bounded size are packed independently.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.storage import read_table, stored
 from shopledger.llm.words import WHITE_SPACE, Words, find_words, text_bytes
+from shopledger.llm.worker_memory import returns_memory
 
 WORDS_AT_ONCE = 1_000_000
 #: Pieces packed together in one task.
@@ -52,9 +53,7 @@ class WordTokens:
     """
 
     def __init__(self, tokenizer_file: str, most_words: int = 2_000_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = _tokenizer(tokenizer_file)
         self.most_words = most_words
         self._forget()
 
@@ -94,14 +93,17 @@ class WordTokens:
 
 
 @cache
-def _word_tokens(tokenizer_file: str) -> WordTokens:
-    """One memory for all tasks that a Python worker runs."""
+def _tokenizer(tokenizer_file: str):
+    """One tokenizer for all tasks that a Python worker runs."""
+    from tokenizers import Tokenizer
+
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokens(tokenizer_file)
+    return Tokenizer.from_file(tokenizer_file)
 
 
+@returns_memory
 def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int) -> Iterator[pa.RecordBatch]:
-    tokens = _word_tokens(tokenizer_file)
+    tokens = WordTokens(tokenizer_file)
     end_mark = np.array([END_OF_DOCUMENT], np.uint32)
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, Struc
 
 from shopledger.llm.storage import read_table, stored
 from shopledger.llm.words import NOT_ALPHANUMERIC, all_words, find_words, text_bytes
+from shopledger.llm.worker_memory import returns_memory
 
 #: A segment is closed once it holds this many words.
 SEGMENT_WORDS = 2_000_000
@@ -32,6 +33,7 @@ SEGMENT_WORDS = 2_000_000
 ITEMS_AT_ONCE = 20_000
 
 
+@returns_memory
 def _segments(batches: Iterable[pa.RecordBatch], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     ids, lengths, hashes, held = [], [], [], 0
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.storage import read_table
 from shopledger.llm.words import WHITE_SPACE, Words, all_words, find_words, text_bytes
+from shopledger.llm.worker_memory import return_memory
 
 DECAY = 0.6
 LANDMARKS = 300
@@ -264,7 +265,9 @@ def with_toxicity(documents: DataFrame, model: InsultModel, column: str = "score
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
+        scores = pa.array(model.score(texts))
+        return_memory()
+        return scores
 
     return documents.withColumn(column, score("text"))
 
