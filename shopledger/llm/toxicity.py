@@ -31,6 +31,8 @@ LANDMARKS = 300
 TRAINING_TEXTS = 1500
 #: Projected values, and pairs of text and word, worked on together.
 VALUES_AT_ONCE = 100_000
+#: Words of the training texts scored at once.
+WORDS_AT_ONCE = 20_000
 _MARK = 31
 _IMITATED = dict(zip("0134578", "oieastb"))
 
@@ -188,6 +190,7 @@ def fit_insults(texts: list[str | None], toxic: list[int]) -> InsultModel:
     del found, word
     spell = lambda chosen: _letters(data, start[chosen], end[chosen])
     telling = _telling_fragments(*spell(np.arange(len(first))), pairs, labels)
+    return_memory()
     in_toxic = np.bincount(pairs[1], labels[pairs[0]], len(first))
     suspects = (telling > 0) & (in_toxic > in_clean)
     margins = telling
@@ -218,6 +221,7 @@ def fit_insults(texts: list[str | None], toxic: list[int]) -> InsultModel:
             kept = values > 1e-6 * values.max()
             landmark_map = spread @ (vectors[:, kept] / np.sqrt(values[kept]))
             del spread
+            return_memory()
         insults = [data[start[w] : end[w]].tobytes() for w in positive]
         insults += [_disguised(w, random) for w in insults for _ in range(2)]
         target = np.r_[np.ones(len(insults)), -np.ones(len(clean))]
@@ -229,7 +233,8 @@ def fit_insults(texts: list[str | None], toxic: list[int]) -> InsultModel:
             ]
         )
         model = InsultModel(landmark_map @ _support_vectors(features, target, share))
-        margins = _project(spell(np.arange(len(first))), len(first), model.weights)
+        blocks = np.split(np.arange(len(first)), range(WORDS_AT_ONCE, len(first), WORDS_AT_ONCE))
+        margins = np.concatenate([_project(spell(own), len(own), model.weights) for own in blocks])
     best = np.maximum.reduceat(margins[pairs[1]], bounds)
     own = labels[np.unique(pairs[0])]
     # The margin with the fewest errors on both classes alike.
@@ -257,7 +262,11 @@ def train(documents: DataFrame, labels: DataFrame, texts_per_class: int = TRAINI
     sample = [known.where(F.col("toxic") == v).orderBy(order).limit(texts_per_class) for v in (1, 0)]
     sample = sample[0].union(sample[1]).dropDuplicates(["doc_id"])
     rows = documents.select("doc_id", "text").join(sample, "doc_id").orderBy(order).collect()
-    return fit_insults([r.text for r in rows], [int(r.toxic) for r in rows])
+    texts, toxic = [r.text for r in rows], [int(r.toxic) for r in rows]
+    del rows
+    model = fit_insults(texts, toxic)
+    return_memory()
+    return model
 
 
 def with_toxicity(documents: DataFrame, model: InsultModel, column: str = "score") -> DataFrame:
