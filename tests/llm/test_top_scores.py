@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from shopledger.llm.top_scores import top_scores
+from shopledger.llm.top_scores import search, top_scores
 
 
 def test_top_scores_equal_all_products(spark):
@@ -23,3 +23,15 @@ def test_top_scores_equal_all_products(spark):
         assert sorted(found.pop(k)) == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert found == {}
     assert top_scores(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_queries_stop_before_groups_that_cannot_qualify():
+    random = np.random.default_rng(3)
+    centres = random.integers(-3000, 3000, (40, 16))
+    vectors = (centres[random.integers(0, 40, 20_000)] + random.integers(-90, 90, (20_000, 16))).astype(float)
+    ids = np.arange(20_000)
+    best, resolved = search(ids, vectors, ids[::100], vectors[::100], 5)
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(200), ids[::100]] = -np.inf
+    assert (best.scores == np.sort(scores, axis=1)[:, :-6:-1]).all()
+    assert resolved < scores.size / 4
