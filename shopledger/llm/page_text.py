@@ -10,25 +10,32 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shopledger.llm.storage import read_table
+from shopledger.llm.storage import read_table, stored
 
 #: An element is part of the template once it is on this many pages of a host and on this share of them.
 TEMPLATE_PAGES = 10
 TEMPLATE_SHARE = 0.1
+#: Stands for the page itself among the hashes of its elements, to count a host's pages with them.
+PAGE = -1
 
+#: What may stand in a tag after its name.  Quotes count only after "=", and an unfinished tag
+#: ends where the next one begins, so that broken pages are read once.
+ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*"|'[^']*')|=|<(?![a-zA-Z/!]))*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!][^<>]*\Z""",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*)({ATTRIBUTES})>|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^<>]*\Z",
     re.S | re.I,
 )
 BLOCKS = set(
@@ -40,17 +47,23 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 ARTICLE = {"article", "main"}
 NEVER_TEXT = set("aside button datalist footer form head iframe menu nav object select svg".split())
 CLASS_VALUES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Class names of parts that never hold main text, alone or with words for their place or shape.
 NEVER_TEXT_CLASS = re.compile(
-    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|promo"
-    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe",
+    r"(?:(?:site|page|main|global|top|bottom|left|right|user|reader)[-_])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|promo"
+    r"|related|share|sharing|sidebar|social|sponsor\w*|subscribe)"
+    r"(?:[-_](?:area|banner|bar|block|box|container|content|form|inner|item|left|links?|list|menu|nav|notice|right|section"
+    r"|slot|thread|top|unit|widget|wrapper|[0-9]+))*"
+    r"|(?:site|global)[-_]header|masthead",
     re.I,
 )
+#: Class names of an article that is a single comment of a reader.
+COMMENT_CLASS = re.compile(r"(?:(?:user|reader)[-_])?comment(?:[-_](?:body|box|content|item|[0-9]+))*", re.I)
 
 
-def _never_text_class(attributes: str) -> bool:
-    """Whether a whole class name, id or role is one of those that never hold main text."""
-    values = (value for found in CLASS_VALUES.findall(attributes) for value in found)
-    return any(NEVER_TEXT_CLASS.fullmatch(name) for value in values for name in value.split())
+def _class_names(attributes: str) -> list[str]:
+    """Class names, id and role of an element."""
+    return [name for found in CLASS_VALUES.findall(attributes) for value in found for name in value.split()]
 
 
 @dataclass
@@ -60,25 +73,59 @@ class Element:
     name: str
     start: int
     end: int
+    is_article: bool
     never_text: bool
     never_text_class: bool
-
-
-def _digest(html: str, element: Element) -> int:
-    return xxh3_64_intdigest(html[element.start : element.end].encode("utf-8", "replace"), 7) >> 1
+    in_article: bool
+    digest: int = 0
+
+
+class OpenElements:
+    """The elements open at a place in a page.  Each is hashed from its own markup and its children's hashes."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.stack: list[tuple[Element, list[bytes]]] = []
+        self.names: Counter[str] = Counter()
+        self.closed: list[Element] = []
+        self.hashed = 0
+
+    def _hash_upto(self, end: int) -> None:
+        if self.stack:
+            self.stack[-1][1].append(self.html[self.hashed : end].encode("utf-8", "replace"))
+        self.hashed = end
+
+    def open(self, name: str, attributes: str, start: int) -> None:
+        self._hash_upto(start)
+        classes = _class_names(attributes) if name not in ("html", "body") else []
+        is_comment = name == "article" and any(map(COMMENT_CLASS.fullmatch, classes))
+        in_article = bool(self.stack) and self.stack[-1][0].in_article or name == "article"
+        never = name in NEVER_TEXT or is_comment or name == "header" and not in_article
+        by_class = any(map(NEVER_TEXT_CLASS.fullmatch, classes))
+        element = Element(name, start, len(self.html), name in ARTICLE and not is_comment, never, by_class, in_article)
+        self.stack.append((element, []))
+        self.names[name] += 1
+
+    def close(self, end: int) -> None:
+        self._hash_upto(end)
+        element, parts = self.stack.pop()
+        self.names[element.name] -= 1
+        element.end, element.digest = end, xxh3_64_intdigest(b"\0".join(parts), 7) >> 1
+        self.closed.append(element)
+        if self.stack:
+            self.stack[-1][1].append(element.digest.to_bytes(8, "little"))
+
+    def close_through(self, name: str, start: int, end: int) -> None:
+        """Close the innermost element of a name at ``end``, and those inside it at ``start``."""
+        while self.stack[-1][0].name != name:
+            self.close(start)
+        self.close(end)
 
 
 def parse(html: str) -> tuple[list[tuple[int, str | None]], list[Element]]:
     """Pieces of text with their places, None between blocks, and all elements."""
     pieces: list[tuple[int, str | None]] = []
-    stack: list[tuple[Element, bool]] = []
-    elements: list[Element] = []
-
-    def pop(end: int) -> None:
-        element, _ = stack.pop()
-        element.end = end
-        elements.append(element)
-
+    elements = OpenElements(html)
     last = 0
     for token in TOKEN.finditer(html):
         pieces.append((last, html[last : token.start()]))
@@ -89,43 +136,39 @@ def parse(html: str) -> tuple[list[tuple[int, str | None]], list[Element]]:
         if not name or name in EMPTY:
             pieces.append((token.start(), " " if name == "br" else ""))
         elif not token[2]:
-            if name == "p":  # a paragraph ends where the next begins
-                while any(e.name == "p" for e, _ in stack):
-                    pop(token.start())
-            inside = bool(stack) and stack[-1][1] or name in ARTICLE
-            never = name in NEVER_TEXT or name == "header" and not inside
-            by_class = name not in ("html", "body") and _never_text_class(token[4])
-            stack.append((Element(name, token.start(), len(html), never, by_class), inside))
-        elif any(e.name == name for e, _ in stack):
-            while stack[-1][0].name != name:
-                pop(token.start())
-            pop(token.end())
+            while name == "p" and elements.names["p"]:  # a paragraph ends where the next begins
+                elements.close_through("p", token.start(), token.start())
+            elements.open(name, token[4], token.start())
+        elif elements.names[name]:
+            elements.close_through(name, token.start(), token.end())
     pieces += [(last, html[last:]), (len(html), None)]
-    while stack:
-        pop(len(html))
-    return pieces, elements
+    while elements.stack:
+        elements.close(len(html))
+    return pieces, elements.closed
 
 
 def element_hashes(html: str) -> set[int]:
     """Hashes of all block elements, each with all that it contains."""
-    return {_digest(html, e) for e in parse(html)[1] if e.name in BLOCKS and e.name not in ("html", "body")}
+    return {e.digest for e in parse(html)[1] if e.name in BLOCKS and e.name not in ("html", "body")}
 
 
 def main_text(html: str, template: set[int]) -> str:
     """The text outside the template and outside elements that never hold main text."""
     pieces, elements = parse(html)
-    articles = sorted((e for e in elements if e.name in ARTICLE), key=lambda e: e.start)
+    articles = sorted((e for e in elements if e.is_article), key=lambda e: e.start)
     starts = [e.start for e in articles]
     # An article that recurs as a whole is the text of all those pages.
-    repeated = [e for e in articles if template and _digest(html, e) in template]
+    repeated = [e for e in articles if e.digest in template]
+    repeated_starts, repeated_ends = [e.start for e in repeated], list(accumulate((e.end for e in repeated), max))
 
     def holds_article(e: Element) -> bool:
         return bisect_left(starts, e.start) < bisect_left(starts, e.end)
 
     def is_template(e: Element) -> bool:
-        if not template or e.name not in BLOCKS or holds_article(e) or _digest(html, e) not in template:
+        if e.digest not in template or e.name not in BLOCKS or holds_article(e):
             return False
-        return not any(a.start < e.start < a.end for a in repeated)
+        before = bisect_left(repeated_starts, e.start)
+        return not before or repeated_ends[before - 1] <= e.start
 
     def is_dropped(e: Element) -> bool:
         return e.never_text or e.never_text_class and not holds_article(e) or is_template(e)
@@ -146,9 +189,9 @@ def main_text(html: str, template: set[int]) -> str:
 
 def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sorted(element_hashes(html or "")) for html in batch.column(2).to_pylist()]
+        found = [[PAGE, *sorted(element_hashes(html or ""))] for html in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "hashes"]
+            [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["page", "site", "hashes"]
         )
 
 
@@ -167,18 +210,20 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, templat
     Pages without a URL count as one site.  Pages of a site with the same content count as one.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit("")))
-    page = F.xxhash64(host, "html")
-    hashed = pages.select(page.alias("page"), host.alias("host"), "html").mapInArrow(
-        _hashes, "page long, host string, hashes array<long>"
+    site = F.xxhash64(host)
+    hashed = pages.select(F.xxhash64(host, "html").alias("page"), site.alias("site"), "html").mapInArrow(
+        _hashes, "page long, site long, hashes array<long>"
     )
-    elements = hashed.select("page", "host", F.explode("hashes").alias("hash")).distinct()
-    sites = pages.select(host.alias("host"), page.alias("page")).distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
-    counts = elements.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
-    template = counts.join(sites, "host").where(F.col("pages") >= F.col("all_pages") * template_share)
-    by_page = elements.join(template, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("template"))
+    elements = hashed.dropDuplicates(["page"]).select("site", F.explode("hashes").alias("hash"))
+    counts = elements.groupBy("site", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
+    counts = stored(pages.sparkSession, counts, "page-elements")
+    all_pages = counts.where(F.col("hash") == PAGE).select("site", F.col("pages").alias("all_pages"))
+    common = counts.where(F.col("hash") != PAGE).join(all_pages, "site").where(F.col("pages") >= F.col("all_pages") * template_share)
+    # A site has few elements on so large a share of its pages: at most a page's elements divided by the share.
+    templates = common.groupBy("site").agg(F.collect_list("hash").alias("template"))
     kept = pages.select("page_id", "url")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema) + ", text string"
-    joined = pages.select("page_id", "url", "html", page.alias("page")).join(by_page, "page", "left")
+    joined = pages.select("page_id", "url", "html", site.alias("site")).join(templates, "site", "left")
     return joined.mapInArrow(partial(_texts, names=kept.columns), schema)
 
 

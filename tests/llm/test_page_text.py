@@ -1,6 +1,11 @@
 """Main text of small pages made up for the test."""
 
-from shopledger.llm.page_text import extract_text, main_text
+from random import Random
+from time import process_time
+
+import pytest
+
+from shopledger.llm.page_text import element_hashes, extract_text, main_text, parse
 
 ARTICLE = "<article><h1>A &amp; B</h1><p>One\n two<br><p><b>Three</b>&lt;four&gt;<!-- x --><div class='comments'>no</div></article>"
 
@@ -39,3 +44,35 @@ def test_classes_of_wrappers_and_articles_drop_nothing():
         page = f"<{wrapper}><article class='post comments'><p>Text</p><div class='big share'>no</div></article>"
         assert main_text(page, set()) == "Text"
     assert main_text("<body class='menu'><div class='no-comments'>Text</div><div id='comments'>no</div>", set()) == "Text"
+
+
+def test_comments_and_notices_go_by_compound_class_names():
+    for name in ("comment-list", "cookie-banner", "site-footer", "ad-slot", "sidebar-left", "comments_section"):
+        assert main_text(f"<div class='{name}'>no</div><p>Text</p>", set()) == "Text"
+    comments = "<section class='comments'><article class='comment'>no</article></section><article class=comment-12>no</article>"
+    assert main_text(f"<main><header>no</header><article><header>Title</header>Text</article>{comments}</main>", set()) == "Title\nText"
+
+
+def test_attributes_with_brackets_and_stray_quotes():
+    page = """<p title="a > b">One</p><p title=it's>Two</p><p data-x='"' hidden>Three</p><a href=x<1>Four</a><p class = "menu">no"""
+    assert main_text(page, set()) == "One\nTwo\nThree\nFour"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<p title="x', "<script ", "<!", "<div>", "<p>", "<div><p>", "<article>", "</div>", "<b ="])
+def test_broken_pages_take_time_in_proportion_to_their_size(part):
+    page = part * (500_000 // len(part))
+    start = process_time()
+    template = element_hashes(page)
+    main_text(page, template)
+    assert process_time() - start < 10
+
+
+def test_elements_are_counted_as_a_plain_search_counts_them():
+    """Two elements have one hash exactly when their markup is the same."""
+    random = Random(5)
+    seen = {}
+    for _ in range(300):
+        page = "".join(random.choice(["<div>", "</div>", "<ul>", "</ul>", "<b>", "</b>", "a", "b"]) for _ in range(12))
+        for element in parse(page)[1]:
+            assert seen.setdefault(page[element.start : element.end], element.digest) == element.digest
+    assert len(set(seen.values())) == len(seen)
