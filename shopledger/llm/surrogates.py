@@ -1,8 +1,10 @@
 """Replace personal data with surrogates that keep texts natural.
 
 Emails, card numbers, phone numbers, IPv4 addresses and names after a title are
-detected, and so are later mentions of such a name without its title.  Each distinct entity gets one surrogate, derived from a secret key, of the
-same type, script, gender and format.  Surrogates that clash with each other or with a
+detected, and so are other mentions of such a name in the same text without its title.
+Each distinct entity gets one surrogate, derived from a secret key, of the same type,
+script, gender and format.  Titles such as "Dr." tell no gender, so first names after them
+are entities of their own.  Surrogates that clash with each other or with a
 real entity are drawn again, so different entities stay different, and one entity has
 the same surrogate in every document and notation.
 """
@@ -15,19 +17,27 @@ from pyspark.sql import functions as F
 from shopledger.llm.matches import with_replacements
 from shopledger.llm.storage import read_table, stored
 
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Possessive throughout: Java's expressions would recurse, or search again, once per part of a long address.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ -]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{4}(?![0-9])"
-#: Numbers with a country code, then French, Russian, Spanish and German ones without.
+#: Numbers with a country code, then French, Russian, Spanish, German and British ones without.
 OTHER_PHONE = (
     r"\+[1-9](?:(?:[ ./-]|\) ?| ?\()?[0-9]){7,14}(?![0-9])"
     r"|(?<![0-9])(?:0[1-9](?:[ .-][0-9]{2}){4}|8[ -]?(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}"
-    r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|0[1-9][0-9]{1,3}[ /][0-9]{6,8})(?![0-9])"
+    r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|0[1-9][0-9]{1,3}[ /][0-9]{6,8}"
+    r"|0[1-9][0-9]{1,3} [0-9]{3,4} [0-9]{3,4})(?![0-9])"
 )
-MALE_TITLES = r"(?:Mr\.?|Herr|Monsieur|Señor|господин|Господин)"
-FEMALE_TITLES = r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|госпожа|Госпожа)"
-NAME = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+MALE_TITLES = r"(?:Mr\.?|Sir|Herrn?|Monsieur|Señor|Sr\.|господин|Господин)"
+FEMALE_TITLES = r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|госпожа|Госпожа)"
+OTHER_TITLES = r"(?:Dra?\.?|Prof\.?|Professor|Doctor|доктор|Доктор|профессор|Профессор)"
+TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}) "
+TITLES = rf"(?:{TITLE}){{1,3}}+"
+#: A name may hold inner capitals, hyphens and apostrophes.  Each part of two letters or more is a name of its own.
+NAME_WORD = rf"(?!{TITLE})" r"\p{Lu}(?:[\p{L}\p{M}]|[-'’]\p{Lu})++"
+NAME_PART = r"[\p{L}\p{M}]{2,}+"
+NAME = rf"(?<!\p{{L}}){TITLES}{NAME_WORD}(?: {NAME_WORD}){{0,2}}+"
 ENTITY = "|".join([EMAIL, ADDRESS, CARD, PHONE, OTHER_PHONE, NAME])
 
 #: Syllables of surrogate names, and their endings by gender; surnames end in the last one.
@@ -35,22 +45,35 @@ SYLLABLES = {
     "latin": "ba be bo da de do fa fi ga ka ke la le li lo ma me mi mo na ne ni no pa ra re ri ro sa se ta te ti to va vi",
     "cyrillic": "ба бо ва ве ви га да де до за ка ке ла ле ли ло ма ме ми мо на не ни но па ра ре ри ро са се та те ти то",
 }
-ENDINGS = {"latin": {"male": "n", "female": "na", "surname": "rt"}, "cyrillic": {"male": "н", "female": "на", "surname": "ко"}}
+ENDINGS = {
+    "latin": {"male": "n", "female": "na", "either": "l", "surname": "rt"},
+    "cyrillic": {"male": "н", "female": "на", "either": "ша", "surname": "ко"},
+}
+
+
+def _name_keys(mention: Column) -> Column:
+    """The parts of a name as entities, in order; those of its last word are surnames."""
+    title = F.regexp_extract(mention, f"^{TITLES}", 0)
+    words = F.split(F.regexp_replace(mention, f"^{TITLES}", ""), " ")
+    gender = F.when(title.rlike(rf"(?:^| ){FEMALE_TITLES} "), "female").when(title.rlike(rf"(?:^| ){MALE_TITLES} "), "male")
+
+    def keys(names: Column, role: Column) -> Column:
+        parts = F.regexp_extract_all(F.array_join(names, " "), F.lit(NAME_PART), F.lit(0))
+        script = lambda part: F.when(part.rlike(r"^\p{IsCyrillic}"), "-cyrillic:").otherwise("-latin:")
+        return F.transform(parts, lambda part: F.concat(role, script(part), part))
+
+    first = keys(F.slice(words, F.lit(1), F.size(words) - 1), F.coalesce(gender, F.lit("either")))
+    return F.concat(first, keys(F.slice(words, -1, 1), F.lit("surname")))
 
 
 def _entity_keys(mention: Column) -> Column:
-    """The entities behind a mention, as ``kind:canonical value``; a full name has two."""
+    """The entities behind a mention, as ``kind:canonical value``; a name has one for each part."""
     digits = F.regexp_replace(mention, "[^0-9]", "")
     # One number is the same entity with its country code and with the 0 that replaces it.
     subscriber = F.regexp_replace(digits, F.when(mention.startswith("+"), "^(?:1|7|33|34|49)").otherwise("^0"), F.lit(""))
-    words = F.split(F.regexp_replace(mention, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES}) ", ""), " ")
-    gender = F.when(mention.rlike(rf"^{FEMALE_TITLES} "), "female").otherwise("male")
-    script = F.when(mention.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
-    surname = F.concat(F.lit("surname-"), script, F.lit(":"), F.element_at(words, -1))
-    first = F.concat(gender, F.lit("-"), script, F.lit(":"), words[0])
     return (
         F.when(mention.contains("@"), F.array(F.concat(F.lit("email:"), F.lower(mention))))
-        .when(mention.rlike(r"^\p{L}"), F.when(F.size(words) > 1, F.array(first, surname)).otherwise(F.array(surname)))
+        .when(mention.rlike(r"^\p{L}"), _name_keys(mention))
         .when(mention.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), F.array(F.concat(F.lit("address:"), mention)))
         .when((F.length(digits) == 16) & ~mention.startswith("+"), F.array(F.concat(F.lit("card:"), digits)))
         .otherwise(F.array(F.concat(F.lit("phone:"), F.right(subscriber, F.lit(10)))))
@@ -85,11 +108,15 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10
 
 
-def _surrogate(kind: Column, value: Column, seed: Column) -> Column:
+def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
+    """A replacement for a value.  Later attempts draw longer names and addresses, so that they never run out."""
+    seed = F.concat_ws("/", F.lit(key), "entity", attempt.cast("string"))
     domain = F.substring_index(value, "@", -1)
     host = F.regexp_extract(domain, r"^(.*)\.", 1)
     email = F.concat(
-        _recast(F.substring_index(value, "@", 1), seed), F.lit("@"), _recast(host, F.sha2(domain.cast("binary"), 256)),
+        _recast(F.substring_index(value, "@", 1), seed),
+        F.when(attempt > 3, _draw(seed, F.lit(-1), 10**9).cast("string")).otherwise(""),
+        F.lit("@"), _recast(host, F.concat_ws("/", F.lit(key), domain)),
         F.lit("."), F.substring_index(domain, ".", -1),
     )
     address = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: (1 + _draw(seed, k, 223)).cast("string")), ".")
@@ -100,7 +127,7 @@ def _surrogate(kind: Column, value: Column, seed: Column) -> Column:
     result = F.when(kind == "email", email).when(kind == "address", address).when(kind == "card", card)
     for script, syllables in SYLLABLES.items():
         choices = F.array(*map(F.lit, syllables.split()))
-        stem = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: F.get(choices, _draw(seed, k, len(syllables.split())).cast("int")))
+        stem = F.transform(F.sequence(F.lit(1), 4 + attempt), lambda k: F.get(choices, _draw(seed, k, len(syllables.split())).cast("int")))
         for role, ending in ENDINGS[script].items():
             result = result.when(kind == f"{role}-{script}", F.initcap(F.concat(F.array_join(stem, ""), F.lit(ending))))
     return result.otherwise(phone)
@@ -112,10 +139,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     kind, value = F.substring_index("entity", ":", 1), F.expr("substring(entity, instr(entity, ':') + 1)")
     drawn = entities.select("entity", F.lit(0).alias("attempt"))
     while True:
-        seed = F.concat_ws("/", F.lit(key), "entity", F.col("attempt").cast("string"))
-        drawn = stored(
-            spark, drawn.select("entity", "attempt", _surrogate(kind, value, seed).alias("surrogate")), "surrogates"
-        )
+        surrogate = _surrogate(kind, value, key, F.col("attempt")).alias("surrogate")
+        drawn = stored(spark, drawn.select("entity", "attempt", surrogate), "surrogates")
         named = drawn.withColumn("taken", F.concat(kind, F.lit(":"), "surrogate"))
         first = named.groupBy("taken").agg(F.min("entity").alias("owner"))
         real = drawn.select(F.col("entity").alias("taken"), F.lit(True).alias("real"))
@@ -136,23 +161,24 @@ def _rendered(mention: Column, surrogates: Column) -> Column:
     spare = F.size(gaps) - 1 - F.size(digits)
     own = F.concat(F.slice(F.regexp_extract_all(mention, F.lit("[0-9]"), F.lit(0)), F.lit(1), spare), digits)
     number = F.array_join(F.zip_with(gaps, own, lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
-    title = F.regexp_extract(mention, r"^(\S+) ", 1)
+    title = F.regexp_extract(mention, f"^{TITLES}", 0)
+    name = with_replacements(F.regexp_replace(mention, f"^{TITLES}", ""), NAME_PART, new)
     return (
         F.when(keys[0].startswith("email:") | keys[0].startswith("address:"), new[0])
-        .when(mention.rlike(r"^\p{L}"), F.concat_ws(" ", title, F.array_join(new, " ")))
+        .when(mention.rlike(r"^\p{L}"), F.concat(title, name))
         .otherwise(number)
     )
 
 
 def _with_bare_names(text: Column, surrogates: Column) -> Column:
     """The text with the document's names replaced where they stand without a title."""
-    kinds = [f"{role}-{script}:" for script in ENDINGS for role in ("surname", "male", "female")]
+    kinds = [f"{role}-{script}:" for script in ENDINGS for role in ("surname", "male", "female", "either")]
 
     def one(word: Column) -> Column:
         known = [F.try_element_at(surrogates, F.concat(F.lit(kind), word)) for kind in kinds]
         return F.when(word.rlike(r"^\p{Lu}"), F.coalesce(*known, word)).otherwise(word)
 
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]++|[^\p{L}\p{M}]++"), F.lit(0))
     has_names = F.exists(F.map_keys(surrogates), lambda key: key.startswith("surname-"))
     return F.when(has_names, F.array_join(F.transform(words, one), "")).otherwise(text)
 
@@ -160,7 +186,8 @@ def _with_bare_names(text: Column, surrogates: Column) -> Column:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """The same rows and columns with surrogates in ``text``.
 
-    Texts without personal data, NULL and empty texts stay as they are.
+    Texts without personal data, NULL and empty texts stay as they are.  Repeated rows stay
+    repeated, with the same surrogates; texts may be of any length.
     """
     spark = documents.sparkSession
     has_entity = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))

@@ -79,3 +79,42 @@ def test_bare_names_and_foreign_phone_numbers_are_replaced(spark):
     assert re.fullmatch(r"Call \d{3} \d\d \d\d \d\d or 0\d\d \d{8}\.", found[3])
     assert "612 34" not in found[3] and "12345678" not in found[3]
     assert found[4] == texts[4]
+
+
+def test_whole_names_are_replaced_after_any_title(spark):
+    texts = [
+        "Mr. McDonald met Mr. Smith-Jones and Mrs. O'Neil. Jones left with Neil's hat.",
+        "Dr. Alice Walker and Prof. John Paul Smith wrote; Herr Dr. Klein read.", "Call 020 7946 0958 now.",
+        "McDonald without a title", "The Dr. is in. Prof. x",
+        "Mr. Smith Mrs. Klein",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(table, "key").collect()}
+    one = re.fullmatch(r"Mr\. (\w+) met Mr\. (\w+)-(\w+) and Mrs\. O'(\w+)\. (\w+) left with (\w+)'s hat\.", found[0]).groups()
+    assert one[2] == one[4] and one[3] == one[5] and len(set(one)) == 4
+    two = re.fullmatch(r"Dr\. (\w+) (\w+) and Prof\. (\w+) (\w+) (\w+) wrote; Herr Dr\. (\w+) read\.", found[1]).groups()
+    assert len(set(two)) == 6 and two[4] == one[1]
+    assert not re.search("Mc|Donald|Smith|Jones|Neil|Alice|Walker|John|Paul|Klein", found[0] + found[1])
+    assert re.fullmatch(r"Call 0\d\d \d{4} \d{4} now\.", found[2]) and "7946" not in found[2]
+    assert [found[3], found[4]] == texts[3:5]
+    assert found[5] == f"Mr. {one[1]} Mrs. {two[5]}"
+
+
+def test_surrogates_depend_on_the_key_and_never_run_out(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # All addresses of this shape are taken, so surrogates need another one.
+    texts = [f"{a}@{b}.de" for a in letters for b in letters]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(table, "key").collect()}
+    assert len(set(found.values())) == len(texts) and not set(found.values()) & set(texts)
+    host = lambda key: replace_personal_data(spark.createDataFrame([("ann@example.com",)], "text string"), key).first().text.split("@")[1]
+    assert host("one") != host("two")
+
+
+def test_very_long_addresses_and_words(spark):
+    texts = ["a@b" + ".c" * 500_000, "a" * 1_000_000, "a." * 500_000 + "@", "Mr. A" + "-B" * 300_000, "Dr. " * 200_000, "1 " * 500_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in replace_personal_data(table.where("doc_id > 0"), "key").collect()}
+    assert [found[k] for k in (1, 2, 4, 5)] == [texts[k] for k in (1, 2, 4, 5)]
+    shorter = spark.createDataFrame([("a@b" + ".c" * 20_000,)], "text string")
+    assert re.fullmatch(r"[a-z]@[a-z](\.[a-z]){20000}", replace_personal_data(shorter, "key").first().text)
