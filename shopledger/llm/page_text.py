@@ -220,7 +220,8 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, templat
     all_pages = counts.where(F.col("hash") == PAGE).select("site", F.col("pages").alias("all_pages"))
     common = counts.where(F.col("hash") != PAGE).join(all_pages, "site").where(F.col("pages") >= F.col("all_pages") * template_share)
     # A site has few elements on so large a share of its pages: at most a page's elements divided by the share.
-    templates = common.groupBy("site").agg(F.collect_list("hash").alias("template"))
+    # They are stored first: Spark then knows their size and leaves the pages in place where it is small.
+    templates = stored(pages.sparkSession, common.groupBy("site").agg(F.collect_list("hash").alias("template")), "site-templates")
     kept = pages.select("page_id", "url")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema) + ", text string"
     joined = pages.select("page_id", "url", "html", site.alias("site")).join(templates, "site", "left")
