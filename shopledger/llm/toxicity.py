@@ -14,6 +14,7 @@ anew after each fit.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.storage import read_table
 from shopledger.llm.words import WHITE_SPACE, Words, all_words, find_words, text_bytes
-from shopledger.llm.worker_memory import return_memory
+from shopledger.llm.worker_memory import return_memory, returns_memory
 
 DECAY = 0.6
 LANDMARKS = 300
@@ -252,21 +253,33 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, toxic = [], []
+    for batch in batches:
+        texts += batch.column(0).to_pylist()
+        toxic += batch.column(1).to_pylist()
+    model = fit_insults(texts, toxic)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([model.weights], pa.list_(pa.float64())), pa.array([model.threshold])], names=["weights", "threshold"]
+    )
+
+
 def train(documents: DataFrame, labels: DataFrame, texts_per_class: int = TRAINING_TEXTS) -> InsultModel:
     """Fit on a bounded sample of labelled documents, without those held out.
 
-    Rows without an id or a ``toxic`` label take no part.
+    One task fits the model, so the driver receives its weights and no texts.  Rows without
+    an id or a ``toxic`` label take no part.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out()).select("doc_id", "toxic")
     order = F.xxhash64("doc_id")
     sample = [known.where(F.col("toxic") == v).orderBy(order).limit(texts_per_class) for v in (1, 0)]
     sample = sample[0].union(sample[1]).dropDuplicates(["doc_id"])
-    rows = documents.select("doc_id", "text").join(sample, "doc_id").orderBy(order).collect()
-    texts, toxic = [r.text for r in rows], [int(r.toxic) for r in rows]
-    del rows
-    model = fit_insults(texts, toxic)
-    return_memory()
-    return model
+    chosen = documents.select("doc_id", "text").join(sample, "doc_id").repartition(1).sortWithinPartitions(order)
+    fitted = chosen.select("text", F.col("toxic").cast("int")).mapInArrow(
+        returns_memory(_fit), "weights array<double>, threshold double"
+    )
+    model = fitted.first()
+    return InsultModel(np.array(model.weights), model.threshold) if model else fit_insults([], [])
 
 
 def with_toxicity(documents: DataFrame, model: InsultModel, column: str = "score") -> DataFrame:
