@@ -11,6 +11,9 @@ NO_CUSTOMER = "Sin Nombre"
 # Payment method of a sale on credit, compared trimmed and lower-cased.
 CREDIT_METHOD = "fiado"
 
+# Payment method of a sale paid in cash, compared likewise.
+CASH_METHOD = "efectivo"
+
 # Inventory status labels: negative stock, stock at or below the minimum, otherwise.
 STATUS_NEGATIVE = "REVISAR: Stock Negativo"
 STATUS_LOW = "ALERTA: Stock Bajo"

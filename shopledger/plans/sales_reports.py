@@ -24,7 +24,7 @@ from shopledger.operators.pairing import (
     pair_lines,
     settled_sales,
 )
-from shopledger.plans.marts import dec, sales_facts, zero_if_null
+from shopledger.plans.marts import dec, margin, sales_facts, zero_if_null
 from shopledger.plans.shop import Shop
 
 
@@ -337,3 +337,60 @@ def run_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     shop = Shop(spark, root)
     return checked_revenue_reconciliation(shop.sales, shop.lines)
+
+
+def margin_by_category_monthly(
+    sales: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Gross margin per month and category, as a fraction of revenue; negative if sold below cost."""
+    return category_sales_monthly(sales, lines, products, categories).select(
+        "month",
+        "category_name",
+        "revenue",
+        "gross_profit",
+        margin(F.col("gross_profit"), F.col("revenue")).alias("gross_margin"),
+    )
+
+
+def run_margin_by_category_monthly(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    shop = Shop(spark, root, as_of)
+    return margin_by_category_monthly(shop.sales, shop.lines, shop.products, shop.categories)
+
+
+def payment_mix_trend(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each payment method's share of a month's settled revenue, and its change since the month before.
+
+    A method that the month before lacks had a share of 0 there; without any sales in that
+    month the change is unknown.  Each share is stacked once as its own month's and once as
+    the next month's earlier share, so sales are summed only once.
+    """
+    amounts = (
+        pair_lines(settled_sales(sales), lines)
+        .groupBy(month_key("sold_at").alias("month"), label_key("payment_method").alias("method"))
+        .agg(amount_sum().alias("amount"))
+    )
+    month = Window.partitionBy("month")
+    total = F.sum("amount").over(month)
+    shares = amounts.withColumn(
+        "share", F.when(total > 0, F.col("amount").cast("double") / total.cast("double")).otherwise(F.lit(0.0))
+    )
+    next_month = month_key(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1))
+    unknown = F.lit(None)
+    own = F.struct("month", "amount", "share", unknown.cast("double").alias("earlier"))
+    later = F.struct(
+        next_month.alias("month"),
+        unknown.cast(dec(18, 2)).alias("amount"),
+        unknown.cast("double").alias("share"),
+        F.col("share").alias("earlier"),
+    )
+    both = shares.select("method", F.inline(F.array(own, later))).groupBy("month", "method").agg(
+        *[F.max(c).alias(c) for c in ("amount", "share", "earlier")]
+    )
+    follows = F.count("earlier").over(month) > 0
+    change = F.when(follows, F.col("share") - F.coalesce("earlier", F.lit(0.0)))
+    return both.withColumn("share_change", change).where("share IS NOT NULL").drop("earlier")
+
+
+def run_payment_mix_trend(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    shop = Shop(spark, root, as_of)
+    return payment_mix_trend(shop.sales, shop.lines)

@@ -3,17 +3,21 @@
 import datetime as dt
 from decimal import Decimal
 
+from shopledger.jobs.list_costs import update_list_costs
 from shopledger.jobs.resent_rows import remove_resent_rows
 from shopledger.plans.basket_reports import products_bought_together
-from shopledger.plans.credit_reports import credit_aging
+from shopledger.plans.cash_reports import profit_to_cash_monthly, till_balance_daily
+from shopledger.plans.cost_reports import fifo_cost_monthly, restock_list
+from shopledger.plans.credit_reports import credit_aging, credit_days_to_pay
 from shopledger.plans.finance_reports import fixed_expense_gaps
+from shopledger.plans.sales_reports import payment_mix_trend
 from shopledger.plans.shop import Shop
 from shopledger.plans.stock_reports import stock_shrinkage
 from shopledger.sources.raw import raw_schema
 
 
 def shop(spark, as_of="2024-07-01 22:05:00", **tables):
-    names = ["open_sales", "archived_sales", "open_lines", "archived_lines", "products", "expenses", "stock_counts", "repayments", "purchases"]
+    names = ["open_sales", "archived_sales", "open_lines", "archived_lines", "products", "expenses", "stock_counts", "repayments", "purchases", "stock_snapshots"]
     frames = {t: spark.createDataFrame(tables.get(t, []), raw_schema(t)) for t in names}
     return Shop(spark, as_of=as_of, tables=frames)
 
@@ -133,3 +137,98 @@ def test_copies_go_once_and_stay_gone(spark, workdir):
     assert rows(once.raw("archived_sales")) == [sale] and rows(once.raw("open_sales")) == [edited]
     assert once.raw("open_lines").count() == 1 and once.raw("archived_lines").count() == 0
     assert rows(remove_resent_rows(once, f"{workdir}/twice")) == [("2024-06", Decimal("10.00"), Decimal("10.00"), Decimal("0.00"))]
+
+
+def plain(frame):
+    """Rows with amounts as floats and dates as text, in a fixed order."""
+    shown = lambda v: float(v) if isinstance(v, Decimal) else str(v) if isinstance(v, dt.date) else v
+    return sorted((tuple(map(shown, r)) for r in frame.collect()), key=str)
+
+
+def test_payments_settle_the_earliest_debts(spark):
+    made = shop(
+        spark,
+        open_sales=[
+            ("1", "01/01/2024", "fiado", "Ana"), ("2", "11/01/2024", "fiado", "Ana"),
+            ("3", "01/01/2024", "fiado", "Eva"), ("4", "02/02/2024", "fiado", "Leo"), ("5", "02/02/2024", "fiado", "Zoe"),
+        ],
+        open_lines=[line("1", "A", price="10"), line("2", "A", price="20"), line("3", "A", price="5"), line("4", "A", price="7")],
+        repayments=[("Ana", "05/01/2024", "15"), ("Ana", "21/01/2024", "5"), ("Eva", "03/01/2024", "5"), ("Max", "03/01/2024", "5"), ("Leo", "??", "7"), ("Leo", "03/02/2024", "-7")],
+    )
+    assert plain(credit_days_to_pay(made.sales, made.lines, made.repayments)) == [
+        ("Ana", 30.0, 20.0, 4.5, "2024-01-11"),  # 10 after 4 days, 5 in advance, 5 after 10 days
+        ("Eva", 5.0, 5.0, 2.0, None),
+        ("Leo", 7.0, 0.0, None, "2024-02-02"),
+    ]
+
+
+def test_goods_cost_what_the_oldest_stock_cost(spark):
+    made = shop(
+        spark,
+        products=[("A", "1", "Rice", "2", "3", "10", "0")],
+        purchases=[("A", "05/01/2024", "5", "3"), ("A", "05/01/2024", "5", "2.50"), ("A", "??", "5", "1"), ("A", "06/01/2024", "-2", "3")],
+        open_sales=[("1", "10/01/2024", "QR", None), ("2", "10/02/2024", "fiado", None), ("3", "10/03/2024", "QR", None)],
+        open_lines=[line("1", "A", "12"), line("2", "A", "10"), line("3", "A", "-1"), line("1", "B", "2")],
+    )
+    assert plain(fifo_cost_monthly(made.sales, made.lines, made.products, made.purchases)) == [
+        ("A", "2024-01", 12.0, 6.0, 25.0, 19.0),  # 10 at 2.00 and 2 at 2.50
+        ("A", "2024-02", 10.0, 5.0, 28.5, 23.5),  # 3 at 2.50, 5 at 3.00 and 2 more than ever came
+        ("A", "2024-03", -1.0, -0.5, -3.0, -2.5),
+        ("B", "2024-01", 2.0, 1.0, 1.0, 0.0),
+    ]
+
+
+def test_till_and_profit_agree_on_cash(spark):
+    made = shop(
+        spark,
+        open_sales=[("1", "01/06/2024", "Efectivo", None), ("2", "03/06/2024", " efectivo", None), ("3", "01/06/2024", "Fiado", "Ana")],
+        open_lines=[line("1", "A", price="10"), line("2", "A", price="20"), line("3", "A", price="40")],
+        expenses=[("1", "02/06/2024", "Fijo", "Luz", "15"), ("2", "??", "Fijo", "Luz", "4")],
+        repayments=[("Ana", "01/06/2024", "5")],
+        purchases=[("A", "02/06/2024", "10", "0.50")],
+    )
+    assert plain(till_balance_daily(made.sales, made.lines, made.expenses, made.repayments)) == [
+        ("2024-06-01", 10.0, 5.0, 0.0, 15.0, 15.0),
+        ("2024-06-02", 0.0, 0.0, 15.0, -15.0, 0.0),
+        ("2024-06-03", 20.0, 0.0, 0.0, 20.0, 20.0),
+        (None, 0.0, 0.0, 4.0, -4.0, None),
+    ]
+    profit = profit_to_cash_monthly(made.sales, made.lines, made.expenses, made.repayments, made.purchases)
+    assert plain(profit) == [("2024-06", 53.5, 35.0, 3.5, 15.0), (None, -4.0, 0.0, 0.0, -4.0)]
+
+
+def test_payment_shares_change_from_month_to_month(spark):
+    days = {"1": "05/01/2024", "2": "06/01/2024", "3": "05/02/2024", "4": "05/04/2024", "5": "05/01/2024"}
+    methods = {"1": "QR", "2": "Efectivo", "3": "qr", "4": " QR ", "5": "Fiado"}
+    made = shop(
+        spark,
+        open_sales=[(s, days[s], methods[s], None) for s in days],
+        open_lines=[line(s, "A", price=p) for s, p in zip("12345", ("30", "10", "5", "1", "99"))],
+    )
+    assert plain(payment_mix_trend(made.sales, made.lines)) == [
+        ("2024-01", "efectivo", 10.0, 0.25, None),
+        ("2024-01", "qr", 30.0, 0.75, None),
+        ("2024-02", "qr", 5.0, 1.0, 0.25),
+        ("2024-04", "qr", 1.0, 1.0, None),  # nothing was sold in March
+    ]
+
+
+def test_latest_deliveries_price_orders_and_catalogue(spark, workdir):
+    made = shop(
+        spark,
+        products=[(" A", "1", "Rice", "2", "4", "10", "5"), ("B", "1", "Soap", "x", "0", "100", "0"), (None, "1", "Gone", "1", "1", "1", "1")],
+        purchases=[
+            ("A", "03/06/2024", "4", "2.50"), ("A", "03/06/2024", "1", "3"), ("A", "01/05/2024", "100", "9"),
+            ("A", "05/07/2024", "1", "7"), ("B", "01/01/2024", "1", "6"), ("", "01/06/2024", "1", "8"),
+        ],
+        open_sales=[("1", "20/06/2024", "QR", None)],
+        open_lines=[line("1", "A", "12")],
+    )
+    orders = restock_list(made.sales, made.lines, made.products, made.snapshots, made.open_lines, made.purchases)
+    assert plain(orders) == [("A", 3.0, 12.0, 5.0, 14.0, 3.0, 42.0)]
+
+    assert plain(update_list_costs(made, f"{workdir}/once")) == [("A", 2.0, 3.0, 4.0, 0.25), ("B", 0.0, 6.0, 0.0, 0.0)]
+    written = spark.read.parquet(f"{workdir}/once/products.parquet")
+    assert sorted(r.list_cost for r in written.collect()) == ["1", "3.00", "6.00"] and written.where("product_id = ' A'").count() == 1
+    again = Shop(spark, as_of=made.as_of, tables={"products": written, "purchases": made.raw("purchases")})
+    assert plain(update_list_costs(again, f"{workdir}/twice")) == []

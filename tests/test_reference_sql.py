@@ -2,11 +2,13 @@
 
 import pytest
 
-from shopledger.jobs import daily_refresh, resent_rows
+from shopledger.jobs import daily_refresh, list_costs, resent_rows
 from shopledger.plans import (
     basket_reports,
+    cash_reports,
     checks,
     cleaned,
+    cost_reports,
     credit_reports,
     finance_reports,
     marts,
@@ -74,6 +76,14 @@ PLANS = {
     "stock_shrinkage": stock_reports.run_stock_shrinkage,
     "products_bought_together": basket_reports.run_products_bought_together,
     "revenue_without_copies": resent_rows.run_remove_resent_rows,
+    "margin_by_category_monthly": sales_reports.run_margin_by_category_monthly,
+    "payment_mix_trend": sales_reports.run_payment_mix_trend,
+    "till_balance_daily": cash_reports.run_till_balance_daily,
+    "profit_to_cash_monthly": cash_reports.run_profit_to_cash_monthly,
+    "credit_days_to_pay": credit_reports.run_credit_days_to_pay,
+    "fifo_cost_monthly": cost_reports.run_fifo_cost_monthly,
+    "restock_list": cost_reports.run_restock_list,
+    "update_list_costs": list_costs.run_update_list_costs,
     "monthly_pnl_text": daily_refresh.run_export_dashboard_csv,
 }
 # Statements that describe inputs of the live streams rather than a batch plan.
@@ -89,7 +99,7 @@ def test_plan_matches_reference_on_odd_tables(spark, data_root, name):
     assert_same_rows(PLANS[name](spark, f"{data_root}/odd"), reference_sql(name), f"{data_root}/odd")
 
 
-@pytest.mark.parametrize("name", ["sales_facts", "monthly_pnl", "inventory_status", "debtors", "malformed_cells", "stock_rollforward", "credit_aging", "fixed_expense_gaps", "stock_shrinkage", "products_bought_together", "revenue_without_copies"])
+@pytest.mark.parametrize("name", ["sales_facts", "monthly_pnl", "inventory_status", "debtors", "malformed_cells", "stock_rollforward", "credit_aging", "fixed_expense_gaps", "stock_shrinkage", "products_bought_together", "revenue_without_copies", "margin_by_category_monthly", "payment_mix_trend", "till_balance_daily", "profit_to_cash_monthly", "credit_days_to_pay", "fifo_cost_monthly", "restock_list", "update_list_costs"])
 def test_plan_matches_reference_at_sf001(spark, data_root, name):
     assert_same_rows(PLANS[name](spark, f"{data_root}/sf0.01"), reference_sql(name), f"{data_root}/sf0.01")
 
