@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from shopledger.jobs.customer_names import unify_customer_names
 from shopledger.jobs.list_costs import update_list_costs
 from shopledger.jobs.resent_rows import remove_resent_rows
 from shopledger.plans.basket_reports import products_bought_together
@@ -232,3 +233,20 @@ def test_latest_deliveries_price_orders_and_catalogue(spark, workdir):
     assert sorted(r.list_cost for r in written.collect()) == ["1", "3.00", "6.00"] and written.where("product_id = ' A'").count() == 1
     again = Shop(spark, as_of=made.as_of, tables={"products": written, "purchases": made.raw("purchases")})
     assert plain(update_list_costs(again, f"{workdir}/twice")) == []
+
+
+def test_names_take_their_most_common_spelling(spark, workdir):
+    made = shop(
+        spark,
+        open_sales=[("1", None, "Fiado", " Jos\u00e9 "), ("2", None, "Fiado", "JOSE\u0301"), ("3", None, "QR", "Jose"), ("4", None, "QR", " ")],
+        archived_sales=[("5", None, "QR", "ana  paz"), ("6", None, "QR", None)],
+        repayments=[("Jos\u00e9", "01/06/2024", "5"), ("Ana Paz", "01/06/2024", "5")],
+    )
+    assert plain(unify_customer_names(made, f"{workdir}/once")) == [
+        ("JOSE\u0301", "Jos\u00e9", 1, 0),
+        ("ana  paz", "Ana Paz", 1, 0),  # as common as the other spelling, which sorts first
+    ]
+    once = Shop(spark, f"{workdir}/once")
+    assert sorted(r.customer for r in once.raw("open_sales").collect()) == [" ", " Jos\u00e9 ", "Jose", "Jos\u00e9"]
+    assert sorted(str(r.customer) for r in once.raw("archived_sales").collect()) == ["Ana Paz", "None"]
+    assert plain(unify_customer_names(once, f"{workdir}/twice")) == []
