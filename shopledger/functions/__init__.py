@@ -10,7 +10,6 @@ from shopledger.functions.text import (
 )
 from shopledger.functions.numbers import (
     NUMBER_PATTERN,
-    is_malformed_number,
     money,
     read_decimal,
     read_decimal_or_zero,
@@ -18,8 +17,6 @@ from shopledger.functions.numbers import (
 )
 from shopledger.functions.dates import (
     as_timestamp,
-    is_malformed_date,
-    is_malformed_sale_time,
     month_key,
     previous_period,
     read_day_month_year,
@@ -34,9 +31,6 @@ __all__ = [
     "as_timestamp",
     "clean_text",
     "is_blank",
-    "is_malformed_date",
-    "is_malformed_number",
-    "is_malformed_sale_time",
     "label_key",
     "money",
     "month_key",

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.functions.text import _col, clean_text, trim_text
+from shopledger.functions.text import _col, trim_text
 
 _DAY_FIRST = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
@@ -104,14 +104,6 @@ def with_day_month_year(df: DataFrame, trimmed_col: str, out: str) -> DataFrame:
     return staged.withColumn(out, parsed).drop("_date_parts")
 
 
-def is_malformed_sale_time(c: Column | str) -> Column:
-    return clean_text(c).isNotNull() & read_sale_time(c).isNull()
-
-
-def is_malformed_date(c: Column | str) -> Column:
-    return clean_text(c).isNotNull() & read_day_month_year(c).isNull()
-
-
 def as_timestamp(value: str | dt.datetime | Column) -> Column:
     """A zone-less timestamp literal from ``'yyyy-MM-dd HH:mm:ss'`` text or a datetime."""
     if isinstance(value, Column):

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shopledger.functions.text import _col, clean_text, trim_text
+from shopledger.functions.text import _col, trim_text
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -31,11 +31,6 @@ def read_decimal_or_zero(c: Column | str, precision: int, scale: int, trimmed: b
     )
 
 
-def is_malformed_number(c: Column | str, precision: int, scale: int) -> Column:
-    """True for a non-blank cell that cannot be read into the given decimal type."""
-    return clean_text(c).isNotNull() & read_decimal(c, precision, scale).isNull()
-
-
 def round_to(c: Column | str, scale: int, precision: int = 18) -> Column:
     """Round a decimal half away from zero and fix its type to ``decimal(precision, scale)``."""
     return F.round(_col(c), scale).cast(DecimalType(precision, scale))

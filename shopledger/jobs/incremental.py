@@ -367,13 +367,3 @@ def publish_from_state(
     )
     counts["debtors"] = publish_mart(debtors, marts_root, "debtors")
     return spark.createDataFrame([(m, counts[m]) for m in MARTS], "mart string, row_count bigint")
-
-
-def run_incremental_refresh(spark: SparkSession, export_root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Import an export folder into a fresh warehouse and refresh its marts incrementally."""
-    from shopledger.session import new_workspace
-    from shopledger.sources.warehouse import import_exports
-
-    work = new_workspace(spark, "incremental")
-    import_exports(spark, export_root, f"{work}/shop")
-    return incremental_refresh(spark, f"{work}/shop", f"{work}/marts", as_of)
