@@ -4,6 +4,7 @@ Rows are kept in a tree.  Each node has a few split points, and a row belongs to
 one.  For every split point the node knows how near and how far the rows of each sibling
 are.  A search asks for rows whose distance to the anchor lies in a ring; a subtree whose
 range cannot meet the ring is left out.  The rows of all other leaves are compared exactly.
+Neighbouring leaves share a block, so that an anchor is sent once to a block and not to each leaf.
 
 Inner products become distances by one more component, which gives all rows the same length:
 then a higher score is a smaller distance.
@@ -29,20 +30,27 @@ SAMPLE_ROWS = 4_096
 #: Split points of a node, and rows that a leaf should hold.
 BRANCHES = 12
 LEAF_ROWS = 4_096
-#: Rows and anchors compared in one task; larger leaves are dealt over several tasks.
+#: Rows of a block: the least, and the most for tables that would need over ``BLOCKS`` blocks.
 ROWS_AT_ONCE = 16_384
-ANCHORS_AT_ONCE = 10_000
-#: Products of whole numbers below this bound are exact in floating point.
-EXACT = 2**53
+MOST_ROWS_AT_ONCE = 131_072
+BLOCKS = 256
+#: Anchors compared with a block in one task, and anchors whose blocks are found at once.
+ANCHORS_AT_ONCE = 40_000
+VISITORS_AT_ONCE = 64
+#: Matches held in a task before only the best of them are kept.
+MATCHES_AT_ONCE = 4_000_000
+#: Products of whole numbers below these bounds are exact in floating point.
+EXACT = {np.float32: 2**24, np.float64: 2**53}
 
 FOUND = "anchor_id long, bound long, vec_id long, score long"
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of all rows of ``a`` with all rows of ``b``."""
+    """Exact inner products of all rows of ``a`` with all rows of ``b``, in a type that can hold them."""
     largest = [float(np.abs(x).max(initial=0)) for x in (a, b)]
-    if largest[0] * largest[1] * a.shape[1] < EXACT:
-        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
+    for kind, bound in EXACT.items():
+        if max(*largest, largest[0] * largest[1] * a.shape[1]) < bound:
+            return a.astype(kind) @ b.astype(kind).T
     return a @ b.T
 
 
@@ -99,6 +107,16 @@ class Tree:
                 node.below.append(-self.leaves)
         return number
 
+    def deal(self, rows: dict[int, int], room: int) -> None:
+        """Put neighbouring leaves into blocks of at most ``room`` rows, and a larger leaf into several."""
+        self.block, self.parts = np.zeros((2, self.leaves + 1), np.int64)
+        blocks, used = 0, 0
+        for leaf, count in sorted(rows.items()):
+            if used and used + count > room:
+                blocks, used = blocks + 1, 0
+            self.block[leaf], self.parts[leaf] = blocks, -(-count // room)
+            blocks, used = blocks + self.parts[leaf] - 1, used + count
+
     def place(self, vectors: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int, float, float]]]:
         """The leaf of each row, and the ranges met on the way: node, point, sibling, near, far."""
         rows, leaf, ranges = lifted(vectors, self.square), np.zeros(len(vectors), np.int64), []
@@ -174,66 +192,92 @@ def _ranges(batches: Iterable[pa.RecordBatch], tree: Tree) -> Iterator[pa.Record
 
 
 def _visits(batches: Iterable[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
+    """Each anchor once for every block that it has to search, with the leaves to search there."""
     for batch in batches:
-        if batch.num_rows:
-            windows = [_matrix(batch.column(c)).astype(np.float64) for c in ("least", "most")]
-            row, leaf = tree.visit(_matrix(batch.column("vector")), *windows)
-            yield batch.take(pa.array(row)).append_column("leaf", pa.array(leaf))
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
-    """Positions of the highest scores, ties to the smaller id."""
-    if len(scores) > 4 * count:
-        edge = np.partition(scores, len(scores) - count)[len(scores) - count]
-        near = np.flatnonzero(scores >= edge)
-        return near[np.lexsort((ids[near], -scores[near]))[:count]]
-    return np.lexsort((ids, -scores))[:count]
+        for start in range(0, batch.num_rows, VISITORS_AT_ONCE):
+            own = batch.slice(start, VISITORS_AT_ONCE)
+            windows = [_matrix(own.column(c)).astype(np.float64) for c in ("least", "most")]
+            row, leaf = tree.visit(_matrix(own.column("vector")), *windows)
+            parts = tree.parts[leaf]
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            row, leaf = np.repeat(row, parts), np.repeat(leaf, parts)
+            block = tree.block[leaf] + part
+            order = np.lexsort((block, row))
+            row, leaf, block = row[order], leaf[order], block[order]
+            first = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(block, prepend=-1))
+            leaves = pa.ListArray.from_arrays(pa.array(np.r_[first, len(row)], pa.int32()), pa.array(leaf))
+            if len(first):
+                visits = own.take(pa.array(row[first]))
+                yield visits.append_column("block", pa.array(block[first])).append_column("leaves", leaves)
+
+
+def _best(found: np.ndarray, count: int) -> np.ndarray:
+    """The highest scores of each anchor and window, ties to the smaller id.
+
+    The rows of ``found`` are anchors, windows, ids and scores.
+    """
+    found = found[:, np.lexsort((found[2], -found[3], found[1], found[0]))]
+    first = np.flatnonzero(np.diff(found[0], prepend=-1) | np.diff(found[1], prepend=-1))
+    place = np.arange(found.shape[1]) - np.repeat(first, np.diff(first, append=found.shape[1]))
+    return found[:, place < count]
 
 
-def _search_leaf(rows: pa.Table, anchors: pa.Table, same_label: bool, count: int) -> pa.Table:
-    """The best rows of a leaf for each anchor and each of its score windows."""
-    found: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+def _search_block(rows: pa.Table, anchors: pa.Table, same_label: bool, count: int) -> pa.Table:
+    """The best rows of a block for each anchor and each of its score windows."""
+    best = np.zeros((4, 0), np.int64)
+    bounds, own_ids = np.zeros((0, 1), np.int64), np.zeros(0, np.int64)
     if rows.num_rows and anchors.num_rows:
-        ids, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["vector"])
+        ids, labels, leaf, vectors = *(rows[c].to_numpy() for c in ("vec_id", "label", "leaf")), _matrix(rows["vector"])
         own_ids, own_labels, asked = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy(), _matrix(anchors["vector"])
-        least, most = _matrix(anchors["least"]), _matrix(anchors["most"])
-        for label in np.unique(own_labels):
-            fits = np.flatnonzero((labels == label) == same_label)
-            mine = np.flatnonzero(own_labels == label)
-            fit_ids, fit_vectors = ids[fits], vectors[fits]
-            for start in range(0, len(mine), 256):
-                part = mine[start : start + 256]
-                for i, scores in zip(part, products(asked[part], fit_vectors)):
-                    for low, high in sorted(set(zip(least[i].tolist(), most[i].tolist()))):
-                        inside = np.flatnonzero((scores >= low) & (scores <= high) & (fit_ids != own_ids[i]))
-                        if len(inside):
-                            top = inside[_best(scores[inside], fit_ids[inside], count)]
-                            found.append((own_ids[i], high, fit_ids[top], scores[top]))
-    sizes = [len(f[2]) for f in found]
-    empty = np.zeros(0, np.int64)
+        least, bounds = _matrix(anchors["least"]), _matrix(anchors["most"])
+        open_windows = least <= bounds
+        lowest = np.where(open_windows, least, 2**62).min(axis=1)
+        highest = np.where(open_windows, bounds, -(2**62)).max(axis=1)
+        leaves = anchors["leaves"].combine_chunks()
+        visitor = np.repeat(np.arange(len(own_ids)), leaves.value_lengths().to_numpy())
+        visited = leaves.flatten().to_numpy()
+        held, waiting = [best], 0
+
+        def compare(mine: np.ndarray, fits: np.ndarray) -> None:
+            nonlocal held, waiting
+            scores = products(asked[mine], vectors[fits])
+            a, r = np.nonzero((scores >= lowest[mine, None]) & (scores <= highest[mine, None]))
+            score, anchor, row = scores[a, r].astype(np.int64), mine[a], fits[r]
+            allowed = (ids[row] != own_ids[anchor]) & ((labels[row] == own_labels[anchor]) == same_label)
+            for window in range(bounds.shape[1]):
+                inside = np.flatnonzero(allowed & (score >= least[anchor, window]) & (score <= bounds[anchor, window]))
+                found = np.array([anchor[inside], np.full(len(inside), window), ids[row[inside]], score[inside]])
+                held.append(_best(found, count))
+                waiting += held[-1].shape[1]
+            if waiting > MATCHES_AT_ONCE:
+                held, waiting = [_best(np.concatenate(held, axis=1), count)], 0
+
+        for number in np.unique(leaf):
+            asking, inside = visitor[visited == number], np.flatnonzero(leaf == number)
+            pairs = [(asking, inside)]
+            if same_label:
+                pairs = [(asking[own_labels[asking] == x], inside[labels[inside] == x]) for x in np.unique(own_labels[asking])]
+            for mine, fits in pairs:
+                for start in range(0, len(mine), 256):
+                    for first in range(0, len(fits), LEAF_ROWS):
+                        compare(mine[start : start + 256], fits[first : first + LEAF_ROWS])
+        best = _best(np.concatenate(held, axis=1), count)
     return pa.table(
-        {
-            "anchor_id": pa.array(np.repeat(np.array([f[0] for f in found], np.int64), sizes)),
-            "bound": pa.array(np.repeat(np.array([f[1] for f in found], np.int64), sizes)),
-            "vec_id": pa.array(np.concatenate([empty, *(f[2] for f in found)])),
-            "score": pa.array(np.concatenate([empty, *(f[3] for f in found)])),
-        }
+        {"anchor_id": own_ids[best[0]], "bound": bounds[best[0], best[1]], "vec_id": best[2], "score": best[3]}
     )
 
 
-def _search(placed: DataFrame, leaves: DataFrame, anchors: DataFrame, tree: Tree, same_label: bool, count: int) -> DataFrame:
+def _search(placed: DataFrame, anchors: DataFrame, tree: Tree, same_label: bool, count: int) -> DataFrame:
     """The ``count`` best rows for each anchor and score window, ranked."""
     groups = -(-anchors.count() // ANCHORS_AT_ONCE) or 1
-    asked = anchors.mapInArrow(partial(_visits, tree=tree), f"{_ANCHOR}, leaf long")
-    asked = asked.join(leaves, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    asked = asked.withColumn("anchors", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).drop("parts")
-    rows = placed.join(leaves, "leaf").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
-    rows = rows.withColumn("anchors", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).drop("parts", "row")
-    key = ["leaf", "part", "anchors"]
+    asked = anchors.mapInArrow(partial(_visits, tree=tree), f"{_ANCHOR}, block long, leaves array<long>")
+    asked = asked.withColumn("anchors", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+    rows = placed.withColumn("anchors", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    key = ["block", "anchors"]
     found = (
         rows.groupBy(*key)
         .cogroup(asked.groupBy(*key))
-        .applyInArrow(lambda r, a: _search_leaf(r, a, same_label, count), FOUND)
+        .applyInArrow(lambda r, a: _search_block(r, a, same_label, count), FOUND)
     )
     best = Window.partitionBy("anchor_id", "bound").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
@@ -294,7 +338,10 @@ def hard_negatives(
     asked = typed(anchors).groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("x")).select("vec_id", "x.*")
     asked = asked.withColumn("vector", filled)
 
-    sample = [tuple(r) for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()]
+    # Every task would send as many rows as the sample has, so most rows are left out before.
+    every = max(facts["rows"] // (2 * SAMPLE_ROWS), 1)
+    some = rows.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(every)) == 0)
+    sample = [tuple(r) for r in some.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()]
     points = np.array([r[2] for r in sample], np.int64).reshape(len(sample), size)
     tree = Tree(points, facts["square"] or 0.0, facts["rows"])
     placed = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
@@ -304,10 +351,15 @@ def hard_negatives(
     ranges = placed.mapInArrow(partial(_ranges, tree=tree), "node long, point long, branch long, near double, far double")
     for r in ranges.groupBy("node", "point", "branch").agg(F.min("near"), F.max("far")).collect():
         tree.nodes[r[0]].near[r[1], r[2]], tree.nodes[r[0]].far[r[1], r[2]] = r[3], r[4]
-    leaves = placed.groupBy("leaf").agg(F.ceil(F.count("*") / ROWS_AT_ONCE).cast("int").alias("parts"))
+    room = min(max(ROWS_AT_ONCE, facts["rows"] // BLOCKS), MOST_ROWS_AT_ONCE)
+    tree.deal(dict(map(tuple, placed.groupBy("leaf").count().collect())), room)
+    leaves = [(leaf, int(tree.block[leaf]), int(tree.parts[leaf])) for leaf in range(1, tree.leaves + 1) if tree.parts[leaf]]
+    leaves = F.broadcast(spark.createDataFrame(leaves, "leaf long, first long, parts long"))
+    block = F.col("first") + F.pmod(F.xxhash64("row"), F.col("parts"))
+    placed = placed.join(leaves, "leaf").select("vec_id", "label", "vector", "leaf", block.alias("block"))
 
     first = stored(spark, asked.mapInArrow(partial(_fifth_best, sample=sample, count=positives), _ANCHOR), "anchors")
-    matches = _search(placed, leaves, first, tree, True, positives)
+    matches = _search(placed, first, tree, True, positives)
     matches = stored(spark, matches.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
 
     # 100 * score >= percent * bound, for whole scores.
@@ -321,7 +373,7 @@ def hard_negatives(
     windows = windows.withColumn("windows", F.slice(F.concat("windows", spare), 1, positives))
     second = first.drop("least", "most").join(windows, "vec_id")
     second = stored(spark, second.select("vec_id", "label", "vector", "windows.least", "windows.most"), "windows")
-    found = _search(placed, leaves, second, tree, False, negatives)
+    found = _search(placed, second, tree, False, negatives)
     return matches.join(found.withColumnRenamed("bound", "positive_score"), ["anchor_id", "positive_score"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )

@@ -1,9 +1,10 @@
 """Hard negatives against comparing everything, and the tree's promise to miss nothing."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shopledger.llm.hard_negatives import Tree, hard_negatives, products
+from shopledger.llm.hard_negatives import Tree, _visits, hard_negatives, products
 
 
 def by_comparing(rows, anchors, percent=80):
@@ -66,3 +67,20 @@ def test_products_are_exact(size):
     random = np.random.default_rng(1)
     a, b = random.integers(-size, size, (2, 5, 64))
     assert products(a, b).tolist() == [[sum(int(x) * int(y) for x, y in zip(r, s)) for s in b] for r in a]
+
+
+def test_an_anchor_is_sent_once_to_each_block():
+    vectors = clustered(20_000, spread=3)
+    tree = Tree(vectors[::10], float((vectors**2).sum(axis=1).max()), len(vectors) * 10)
+    leaf, ranges = tree.place(vectors)
+    for node, point, branch, near, far in ranges:
+        tree.nodes[node].near[point, branch], tree.nodes[node].far[point, branch] = near, far
+    tree.deal(dict(zip(*(x.tolist() for x in np.unique(leaf, return_counts=True)))), 9_000)
+    lists = [[v] for v in vectors[:100].tolist()]
+    batch = pa.RecordBatch.from_pydict(
+        {"vec_id": range(100), "vector": [v for v, in lists], "least": [[-(2**62)]] * 100, "most": [[2**62]] * 100}
+    )
+    visits = pa.Table.from_batches(_visits([batch], tree))
+    pairs = list(zip(visits["vec_id"].to_pylist(), visits["block"].to_pylist()))
+    assert len(pairs) == len(set(pairs)) == 100 * len({b for _, b in pairs}) < 100 * len(np.unique(leaf))
+    assert {x for leaves in visits["leaves"].to_pylist() for x in leaves} == set(leaf.tolist())
