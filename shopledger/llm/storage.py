@@ -4,20 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.session import new_workspace
-
-
-def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a table once and read it back, so that nothing before it is computed again.
-
-    The files outlive a lost executor.  They stay in the shared folder, which the
-    cluster clears as it clears its checkpoints.
-    """
-    path = f"{new_workspace(spark, purpose)}/table"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+from shopledger.sinks.tables import stored
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+__all__ = ["read_table", "stored"]

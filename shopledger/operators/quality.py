@@ -25,6 +25,8 @@ from shopledger.functions import (
     with_sale_time,
 )
 from shopledger.labels import EXPENSE_TYPES, PAYMENT_METHODS
+from shopledger.operators.gathering import gathered, tasks_for
+from shopledger.sinks.tables import stored
 from shopledger.sources.raw import RAW_COLUMNS
 
 
@@ -254,19 +256,29 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------- duplicate keys
 
 
+# Repeated keys that are sent to every task, so that rows with other keys stay where they are.
+REPEATED_KEYS_AT_ONCE = 2_000_000
+
+
 def duplicate_keys_of(table: str, raw: DataFrame) -> DataFrame:
-    """Key values carried by two or more rows, with how many distinct whole rows carry them."""
+    """Key values carried by two or more rows, with how many distinct whole rows carry them.
+
+    The keys alone tell which are repeated; only the rows that carry those are compared whole.
+    """
     if table == "stock_snapshots":
         pid, period = clean_text("product_id"), clean_text("period")
         key = F.when(pid.isNotNull() & period.isNotNull(), F.concat_ws("|", pid, period))
     else:
         key = clean_text(RAW_COLUMNS[table][0])
+    rows = raw.select(key.alias("key_value"), F.struct(*raw.columns).alias("row")).where(F.col("key_value").isNotNull())
+    counted = gathered(rows.select("key_value"), tasks_for(raw), "key_value").groupBy("key_value").count()
+    repeated = stored(raw.sparkSession, counted.where(F.col("count") > 1).select("key_value"), "repeated-keys")
+    if repeated.count() <= REPEATED_KEYS_AT_ONCE:
+        repeated = F.broadcast(repeated)
     return (
-        raw.select(key.alias("key_value"), F.struct(*raw.columns).alias("row"))
-        .where(F.col("key_value").isNotNull())
+        rows.join(repeated, "key_value", "left_semi")
         .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("row").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
         .select(F.lit(table).alias("table_name"), "key_value", "row_count", "distinct_rows")
     )
 
