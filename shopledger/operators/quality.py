@@ -371,11 +371,12 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     stacked and grouped by every column once, so no join on nullable columns is
     needed and each distinct row is counted in a single shuffle.
     """
+    tasks = tasks_for(left, right)
     cols = left.columns
     stacked = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    per_row = stacked.groupBy(*cols).agg(F.sum("_l").alias("l"), F.sum("_r").alias("r"))
+    per_row = gathered(stacked, tasks, *cols).groupBy(*cols).agg(F.sum("_l").alias("l"), F.sum("_r").alias("r"))
     return per_row.agg(
         F.coalesce(F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing"),
         F.coalesce(F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra"),

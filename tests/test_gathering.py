@@ -1,8 +1,10 @@
 """Rows meet by key before they are grouped or joined, and expensive steps run once."""
 
-from shopledger.operators.quality import duplicate_keys_of
+from shopledger.operators.quality import duplicate_keys_of, multiset_difference
 from shopledger.sources.raw import raw_schema
 
+DEALT = "REPARTITION_BY_NUM"
+
 
 def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -17,3 +19,10 @@ def test_only_rows_with_repeated_keys_are_compared_whole(spark):
     found = duplicate_keys_of("open_sales", rows)
     assert {tuple(r)[1:] for r in found.collect()} == {("1", 2, 2), ("2", 2, 1)}
     assert "LeftSemi" in plan(found)
+
+
+def test_copies_are_dealt_out_before_they_are_counted(spark):
+    left, right = sales(spark, ("1", "a"), ("1", "a"), ("2", None)), sales(spark, ("1", "a"), ("2", None), ("3", "c"))
+    found = multiset_difference(left, right)
+    assert tuple(found.first()) == (1, 1)
+    assert -1 < plan(found).rfind("Aggregate") < plan(found).rfind(DEALT)
