@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopledger import DEFAULT_AS_OF
 from shopledger.operators.cleaning import tag_tiers
+from shopledger.operators.gathering import gathered, tasks_for
 from shopledger.operators.quality import blank_row
 from shopledger.plans.marts import monthly_revenue
 from shopledger.plans.shop import Shop
@@ -26,7 +27,9 @@ def without_copies(open_rows: DataFrame, archived_rows: DataFrame) -> DataFrame:
     """The distinct rows of both tiers, without cleared ones; ``tier`` is ``archived`` if any copy is."""
     cells = open_rows.columns
     rows = tag_tiers(open_rows, archived_rows).where(~blank_row(cells))
-    return rows.groupBy(*cells).agg(F.min("tier").alias("tier"))
+    rows = gathered(rows, tasks_for(open_rows, archived_rows), *cells)
+    stays_open = F.min(F.col("tier") == "open")
+    return rows.groupBy(*cells).agg(F.when(stays_open, "open").otherwise("archived").alias("tier"))
 
 
 def remove_resent_rows(shop: Shop, out_root: str) -> DataFrame:

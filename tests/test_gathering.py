@@ -1,5 +1,6 @@
 """Rows meet by key before they are grouped or joined, and expensive steps run once."""
 
+from shopledger.jobs.resent_rows import without_copies
 from shopledger.operators.quality import duplicate_keys_of, multiset_difference
 from shopledger.sources.raw import raw_schema
 
@@ -26,3 +27,9 @@ def test_copies_are_dealt_out_before_they_are_counted(spark):
     found = multiset_difference(left, right)
     assert tuple(found.first()) == (1, 1)
     assert -1 < plan(found).rfind("Aggregate") < plan(found).rfind(DEALT)
+
+
+def test_resent_rows_are_dealt_out_before_they_are_grouped(spark):
+    found = without_copies(sales(spark, ("1", "a"), ("2", "b"), ("2", "b")), sales(spark, ("1", "a"), ("3", "c")))
+    assert {(r["sale_id"], r["tier"]) for r in found.collect()} == {("1", "archived"), ("2", "open"), ("3", "archived")}
+    assert -1 < plan(found).rfind("Aggregate") < plan(found).rfind(DEALT)
