@@ -38,10 +38,11 @@ from shopledger import DEFAULT_AS_OF
 from shopledger.functions import as_timestamp, month_key, money
 from shopledger.jobs.daily_refresh import MARTS
 from shopledger.operators import cleaning
-from shopledger.operators.pairing import is_credit, line_amount, line_profit
+from shopledger.operators.pairing import is_credit, keyed_sales, line_amount, line_profit
 from shopledger.plans.marts import FACT_COLUMNS, dec, inventory_status, margin, zero_if_null
 from shopledger.sinks.commit_log import append_entry, new_version, read_entries
 from shopledger.sinks.publish import publish_mart, publish_parts
+from shopledger.sinks.tables import stored
 from shopledger.sources.warehouse import Warehouse
 
 RUN_LOG = StructType(
@@ -154,28 +155,31 @@ def incremental_refresh(
         processed = spark.createDataFrame([], ORIGINS)
 
     flagged = {t: _with_new_flag(df, t, processed) for t, df in sources.items()}
-    sales = cleaning.clean_sale_rows(
-        flagged["open_sales"].withColumn("tier", F.lit("open")).unionByName(
-            flagged["archived_sales"].withColumn("tier", F.lit("archived"))
-        ),
-        as_of,
-    ).where(F.col("sale_id").isNotNull())
-    lines = cleaning.clean_line_rows(
-        flagged["open_lines"].withColumn("tier", F.lit("open")).unionByName(
-            flagged["archived_lines"].withColumn("tier", F.lit("archived"))
-        )
-    ).where(F.col("sale_id").isNotNull())
+    raw_sales, raw_lines = (cleaning.tag_tiers(flagged[f"open_{t}"], flagged[f"archived_{t}"]) for t in ("sales", "lines"))
+    is_new = F.col("_is_new")
+
+    def typed_sales(rows: DataFrame) -> DataFrame:
+        return keyed_sales(cleaning.clean_sale_rows(rows.drop("_origin", "_is_new"), as_of))
+
+    def typed_lines(rows: DataFrame) -> DataFrame:
+        return keyed_sales(cleaning.clean_line_rows(rows.drop("_origin", "_is_new")))
+
     products = cleaning.clean_products(sources["products"].drop("_origin"))
-    new_sales = sales.where("_is_new")
-    old_sales = sales.where(~F.col("_is_new"))
-    new_lines = lines.where("_is_new")
+    # Every part of the state is derived from these two tables, so each is written once.
+    new_sales = stored(spark, typed_sales(raw_sales.where(is_new)), "new-sales")
+    new_lines = typed_lines(raw_lines.where(is_new))
 
     line_cols = ["sale_id", "product_id", "quantity", "unit_cost", "unit_price"]
     paired_new = new_sales.join(
-        lines.select(*line_cols, F.lit(True).alias("has_line")), "sale_id", "left"
-    ).unionByName(
-        old_sales.join(new_lines.select(*line_cols, F.lit(True).alias("has_line")), "sale_id", "inner")
+        typed_lines(raw_lines).select(*line_cols, F.lit(True).alias("has_line")), "sale_id", "left"
     )
+    if run is not None:
+        paired_new = paired_new.unionByName(
+            typed_sales(raw_sales.where(~is_new)).join(
+                new_lines.select(*line_cols, F.lit(True).alias("has_line")), "sale_id", "inner"
+            )
+        )
+    paired_new = stored(spark, paired_new, "new-pairs")
     bucket = F.when(F.col("time_imputed"), F.lit(IMPUTED)).otherwise(F.lit(DATED))
     dated_month = F.when(~F.col("time_imputed"), month_key("sold_at"))
     settled = ~is_credit()
@@ -251,16 +255,12 @@ def incremental_refresh(
             "sale_id", "payment_method", "product_id", "quantity", "unit_cost", "unit_price"
         )
     )
-    new_line_keys = new_lines.select("sale_id").distinct()
-    lineless = (
-        state.read(run, "lineless", LINELESS)
-        .join(new_line_keys, "sale_id", "left_anti")
-        .unionByName(
-            new_sales.join(lines.select("sale_id").distinct(), "sale_id", "left_anti").select(
-                "sale_id", F.when(~F.col("time_imputed"), F.col("sold_at")).alias("sold_at"), "payment_method"
-            )
-        )
+    lineless = paired_new.where(F.col("has_line").isNull()).select(
+        "sale_id", F.when(~F.col("time_imputed"), F.col("sold_at")).alias("sold_at"), "payment_method"
     )
+    if run is not None:
+        still = state.read(run, "lineless", LINELESS).join(new_lines.select("sale_id"), "sale_id", "left_anti")
+        lineless = still.unionByName(lineless)
 
     # Write the new state, then commit it with one log row.
     fact_part = f"{state.root}/facts/{run_id}"
