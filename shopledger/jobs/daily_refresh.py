@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger import DEFAULT_AS_OF
+from shopledger.operators.gathering import gathered, tasks_for
+from shopledger.operators.pairing import keyed_sales
 from shopledger.plans.marts import debtors, inventory_status, monthly_pnl, sales_facts
 from shopledger.plans.shop import Shop
 from shopledger.session import new_workspace
@@ -33,28 +35,39 @@ class RefreshError(RuntimeError):
     """One or more marts could not be published; the others were."""
 
 
-def build_marts(shop: Shop) -> dict[str, DataFrame]:
+def build_marts(shop: Shop, sales: DataFrame | None = None, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The plans of the four marts; ``sales`` and ``lines`` may stand in for the shop's own."""
+    sales, lines = sales or shop.sales, lines or shop.lines
     return {
-        "sales_facts": sales_facts(shop.sales, shop.lines, shop.products),
+        "sales_facts": sales_facts(sales, lines, shop.products),
         "inventory_status": inventory_status(shop.products, shop.snapshots, shop.open_lines),
-        "monthly_pnl": monthly_pnl(shop.sales, shop.lines, shop.expenses),
-        "debtors": debtors(shop.sales, shop.lines),
+        "monthly_pnl": monthly_pnl(sales, lines, shop.expenses),
+        "debtors": debtors(sales, lines),
     }
 
 
+def by_sale(shop: Shop) -> list[DataFrame]:
+    """Cleaned sales and lines, dealt and sorted by sale id alike, so that joining them moves no row.
+
+    Rows without a sale id are left out: no mart pairs them.
+    """
+    tasks = tasks_for(*map(shop.raw, ["open_sales", "archived_sales", "open_lines", "archived_lines"]))
+    return [gathered(keyed_sales(t), tasks, "sale_id").sortWithinPartitions("sale_id") for t in (shop.sales, shop.lines)]
+
+
 def daily_refresh(shop: Shop, marts_root: str, export_root: str | None = None) -> DataFrame:
     """Publish the four marts built from ``shop``; returns (mart, row_count).
 
-    The cleaned sales and lines feed three marts, so they are persisted
-    (memory, spilling to disk) for the run and parsed once; a lost executor's
+    The cleaned sales and lines feed three marts, so they are parsed, shuffled and sorted
+    once and persisted (memory, spilling to disk) for the run; a lost executor's
     blocks are simply recomputed from the raw files.
     """
     spark = shop.spark
     counts: dict[str, int] = {}
     failures: dict[str, Exception] = {}
-    shared = [shop.sales.persist(StorageLevel.MEMORY_AND_DISK), shop.lines.persist(StorageLevel.MEMORY_AND_DISK)]
+    shared = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in by_sale(shop)]
     try:
-        for name, df in build_marts(shop).items():
+        for name, df in build_marts(shop, *shared).items():
             try:
                 counts[name] = publish_mart(df, marts_root, name)
             except Exception as err:  # every mart is attempted before the run fails

@@ -1,8 +1,11 @@
 """Rows meet by key before they are grouped or joined, and expensive steps run once."""
 
+from shopledger.jobs.daily_refresh import by_sale
 from shopledger.jobs.resent_rows import without_copies
+from shopledger.operators.pairing import pair_lines
 from shopledger.operators.quality import duplicate_keys_of, multiset_difference
-from shopledger.sources.raw import raw_schema
+from shopledger.plans.shop import Shop
+from shopledger.sources.raw import RAW_COLUMNS, raw_schema
 
 DEALT = "REPARTITION_BY_NUM"
 
@@ -33,3 +36,20 @@ def test_resent_rows_are_dealt_out_before_they_are_grouped(spark):
     found = without_copies(sales(spark, ("1", "a"), ("2", "b"), ("2", "b")), sales(spark, ("1", "a"), ("3", "c")))
     assert {(r["sale_id"], r["tier"]) for r in found.collect()} == {("1", "archived"), ("2", "open"), ("3", "archived")}
     assert -1 < plan(found).rfind("Aggregate") < plan(found).rfind(DEALT)
+
+
+def shop(spark):
+    line = ("l", "1", "p", "1", None, "1", "2")
+    tables = {t: spark.createDataFrame([], raw_schema(t)) for t in RAW_COLUMNS}
+    tables["open_sales"] = sales(spark, ("1", "01/06/2024"), (None, "01/06/2024"))
+    tables["archived_lines"] = spark.createDataFrame([line, ("m", "1", "q", *line[3:])], raw_schema("archived_lines"))
+    return Shop(spark, tables=tables)
+
+
+def test_sales_and_lines_are_joined_where_they_are(spark):
+    kept = [t.persist() for t in by_sale(shop(spark))]
+    pairs = pair_lines(*kept)
+    assert pairs.count() == 2
+    assert "ENSURE_REQUIREMENTS" not in plan(pairs)
+    for t in kept:
+        t.unpersist()
