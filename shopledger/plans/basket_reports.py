@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.pairing import keyed_sales
 from shopledger.plans.shop import Shop
+from shopledger.sinks.tables import stored
 
 # Products of one sale whose pairs are formed in one task.
 PRODUCTS_AT_ONCE = 200
@@ -30,9 +31,10 @@ def products_bought_together(
     A product in fewer sales cannot be in such a pair, so it leaves the baskets before pairs
     are formed.  Pairs are added up in the task that forms them.  The baskets with more than
     ``products_at_once`` products are cut into parts, each pairing some products with all
-    that follow them, and dealt over the cluster.
+    that follow them, and dealt over the cluster.  The baskets are written once, since sales
+    and lines are read and joined for them.
     """
-    baskets = sale_baskets(sales, lines)
+    baskets = stored(sales.sparkSession, sale_baskets(sales, lines), "baskets")
     counts = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("sales"))
     frequent = counts.where(F.col("sales") >= min_sales)
     kept = (

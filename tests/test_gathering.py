@@ -4,6 +4,7 @@ from shopledger.jobs.daily_refresh import by_sale
 from shopledger.jobs.resent_rows import without_copies
 from shopledger.operators.pairing import pair_lines
 from shopledger.operators.quality import duplicate_keys_of, multiset_difference
+from shopledger.plans.basket_reports import products_bought_together
 from shopledger.plans.shop import Shop
 from shopledger.sources.raw import RAW_COLUMNS, raw_schema
 
@@ -53,3 +54,10 @@ def test_sales_and_lines_are_joined_where_they_are(spark):
     assert "ENSURE_REQUIREMENTS" not in plan(pairs)
     for t in kept:
         t.unpersist()
+
+
+def test_baskets_are_built_once(spark):
+    tables = shop(spark)
+    found = products_bought_together(tables.sales, tables.lines, min_sales=1)
+    assert [tuple(r) for r in found.collect()] == [("p", "q", 1, 1.0)]
+    assert "ExistingRDD" not in plan(found)
