@@ -202,9 +202,9 @@ def row_checks(table: str, columns: list[str]) -> list[Check]:
 
 def repeated_key_rows(table: str, raw: DataFrame) -> DataFrame:
     key = RAW_COLUMNS[table][0]
+    keys = raw.select(clean_text(key).alias("k")).where(F.col("k").isNotNull())
     return (
-        raw.select(clean_text(key).alias("k"))
-        .where(F.col("k").isNotNull())
+        gathered(keys, tasks_for(raw), "k")
         .groupBy("k")
         .count()
         .where(F.col("count") > 1)

@@ -3,7 +3,7 @@
 from shopledger.jobs.daily_refresh import by_sale
 from shopledger.jobs.resent_rows import without_copies
 from shopledger.operators.pairing import pair_lines
-from shopledger.operators.quality import duplicate_keys_of, multiset_difference
+from shopledger.operators.quality import duplicate_keys_of, multiset_difference, repeated_key_rows
 from shopledger.plans.basket_reports import products_bought_together
 from shopledger.plans.shop import Shop
 from shopledger.sources.raw import RAW_COLUMNS, raw_schema
@@ -39,6 +39,12 @@ def test_resent_rows_are_dealt_out_before_they_are_grouped(spark):
     assert -1 < plan(found).rfind("Aggregate") < plan(found).rfind(DEALT)
 
 
+def test_keys_are_dealt_out_before_they_are_counted(spark):
+    found = repeated_key_rows("open_sales", sales(spark, ("1", "a"), ("1 ", "b"), ("2", "c"), (None, "d")))
+    assert found.first()["violations"] == 2
+    assert -1 < plan(found).rfind("Aggregate") < plan(found).rfind(DEALT)
+
+
 def shop(spark):
     line = ("l", "1", "p", "1", None, "1", "2")
     tables = {t: spark.createDataFrame([], raw_schema(t)) for t in RAW_COLUMNS}
