@@ -6,8 +6,8 @@ to the sequence that can still take it under all three and scores best, either b
 smallest weighted residual norm afterwards or by the largest weighted dot product of
 what the piece needs and what is left.
 
-Each task tokenises a distinct word once and looks it up from then on.  Only lengths travel;
-random groups of pieces of bounded size are packed independently.
+A Python worker tokenises a distinct word once and looks it up from then on.  Only lengths
+travel; random groups of pieces of bounded size are packed independently.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.storage import read_table, stored
-from shopledger.llm.words import WHITE_SPACE, Words, find_words, text_bytes
+from shopledger.llm.word_tokens import WordTokens
 from shopledger.llm.worker_memory import returns_memory
 
-WORDS_AT_ONCE = 1_000_000
+#: Words tokenised as one line of text, and lines in one call.
+WORDS_IN_LINE, LINES_AT_ONCE = 64, 256
 #: Pieces packed together in one task.
 PIECES_AT_ONCE = 5_000
 END_OF_DOCUMENT = 0
@@ -45,77 +45,45 @@ class Capacity:
     by_dot_product: bool = False
 
 
-class WordTokens:
-    """Token ids of the words seen so far, in arrays sorted by the hash of the word.
+class WordTokenizer:
+    """Token ids of single words, from a tokenizer file."""
 
-    The tokenizer drops white space and never joins words across it, so a word always
-    has the same ids and is tokenised once.  A full memory starts afresh.
-    """
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
 
-    def __init__(self, tokenizer_file: str, most_words: int = 2_000_000):
-        self.tokenizer = _tokenizer(tokenizer_file)
-        self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.starts, self.sizes = np.zeros((2, 0), np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.starts = np.insert(self.starts, at, starts)
-        self.sizes = np.insert(self.sizes, at, sizes)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))])
-
-    def encode(self, data: np.ndarray, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of whole texts, one after another, and where each text ends."""
-        if len(self.hashes) > self.most_words:
-            self._forget()
-        distinct, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-        new = first[~np.isin(distinct, self.hashes, assume_unique=True)]
-        if len(new):
-            low = int(words.start[0])
-            text = data[low : int(words.end[-1])].tobytes()
-            spans = zip((words.start[new] - low).tolist(), (words.end[new] - low).tolist())
-            self._learn(words.hash[new], [text[a:b].decode() for a, b in spans])
-        known = np.searchsorted(self.hashes, distinct)
-        counts = self.sizes[known][word]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.starts[known][word] - (ends - counts), counts)]
-        per_text = np.bincount(words.row, weights=counts, minlength=rows).astype(np.int64)
-        return ids, np.cumsum(per_text)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after another, and how many each has.
 
-@cache
-def _tokenizer(tokenizer_file: str):
-    """One tokenizer for all tasks that a Python worker runs."""
-    from tokenizers import Tokenizer
+        A call costs more than a word, so words go through in lines of many.  The place of a
+        token in its line tells whose it is.
+        """
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        ids, places = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), WORDS_IN_LINE * LINES_AT_ONCE):
+            at = range(first, min(first + WORDS_IN_LINE * LINES_AT_ONCE, len(words)), WORDS_IN_LINE)
+            lines = [" ".join(words[i : i + WORDS_IN_LINE]) for i in at]
+            for i, line in zip(at, self.tokenizer.encode_batch(lines, add_special_tokens=False)):
+                ids.append(np.array(line.ids, np.uint32))
+                places.append(np.fromiter((a for a, _ in line.offsets), np.int64, len(line)) + starts[i])
+        word = np.searchsorted(starts, np.concatenate(places), "right") - 1
+        return np.concatenate(ids), np.bincount(word, minlength=len(words))
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(tokenizer_file)
+
+@cache
+def _word_tokens(tokenizer_file: str) -> WordTokens:
+    """One memory of words for all tasks that a Python worker runs."""
+    return WordTokens(WordTokenizer(tokenizer_file))
 
 
 @returns_memory
 def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int) -> Iterator[pa.RecordBatch]:
-    tokens = WordTokens(tokenizer_file)
+    tokens = _word_tokens(tokenizer_file)
     end_mark = np.array([END_OF_DOCUMENT], np.uint32)
     for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        held: list[Words] = []
-        done = 0
-
-        def flush(upto: int) -> pa.RecordBatch:
-            names = ("row", "start", "end", "hash")
-            empty = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)]
-            words = Words(*(np.concatenate([e, *(getattr(p, n) for p in held)]) for n, e in zip(names, empty)))
-            words.row = words.row - done
-            ids, ends = tokens.encode(data, words, upto - done)
+        for done, _, ids, ends in tokens.encode_texts(batch.column(1)):
             rows, starts, lengths, sums = [], [], [], []
             for row, (a, b) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
                 own = np.concatenate([ids[a:b], end_mark]).astype("<u4")
@@ -126,7 +94,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int
                     lengths.append(len(piece))
                     sums.append(zlib.crc32(piece.tobytes()))
             starts = np.array(starts, np.int64)
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(np.array(rows) + done)),
                     pa.array((starts // longest).astype(np.int32)),
@@ -137,15 +105,6 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer_file: str, longest: int
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-        for part in find_words(data, offsets, WHITE_SPACE):
-            held.append(part)
-            if sum(len(p.hash) for p in held) >= WORDS_AT_ONCE:
-                upto = int(part.row[-1]) + 1
-                yield flush(upto)
-                held, done = [], upto
-        if done < batch.num_rows:
-            yield flush(batch.num_rows)
-
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """Sequence and offset for each piece, longest pieces first."""
