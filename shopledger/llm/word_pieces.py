@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.storage import read_table
-from shopledger.llm.words import WHITE_SPACE, Words, find_words, text_bytes
+from shopledger.llm.word_tokens import WordTokens
+from shopledger.llm.worker_memory import returns_memory
 
-#: Words of consecutive texts encoded together.
-WORDS_AT_ONCE = 1_000_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -193,42 +193,33 @@ class WordEncoder:
 
 
 @cache
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One for all tasks that a Python worker runs."""
-    return WordEncoder(tokenizer_file)
+def _encoder(tokenizer_file: str) -> tuple[WordEncoder, WordTokens]:
+    """An encoder and its memory of words, for all tasks that a Python worker runs."""
+    encoder = WordEncoder(tokenizer_file)
 
+    def tokenise(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = encoder.encode_words(words)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        return np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())), sizes
 
+    return encoder, WordTokens(tokenise)
+
+
+@returns_memory
 def _encode(batches: Iterable[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(tokenizer_file)
+    encoder, tokens = _encoder(tokenizer_file)
     for batch in batches:
-        data, offsets = text_bytes(batch.column(1))
-        done, held = 0, []
-
-        def flush(upto: int) -> pa.RecordBatch:
-            words = Words(*(np.concatenate([getattr(p, n) for p in held] or [np.zeros(0, np.int64)]) for n in ("row", "start", "end", "hash")))
-            _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-            low, high = int(offsets[done]), int(offsets[upto])
-            text = data[low:high].tobytes()
-            spans = zip((words.start[first] - low).tolist(), (words.end[first] - low).tolist())
-            coded = encoder.encode_words([text[a:b].decode() for a, b in spans]) if len(first) else []
-            stored = np.fromiter((np.array(ids, "<u4").tobytes() for ids in coded), object, len(coded))
-            borders = np.searchsorted(words.row, np.arange(done, upto + 1))
-            ids = [b"".join(stored[word[a:b]].tolist()) for a, b in zip(borders, borders[1:])]
-            texts = [encoder.decode(np.frombuffer(x, "<u4")) for x in ids]
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(done, upto - done), pa.array(ids, pa.binary()), pa.array(texts, pa.binary()).cast(pa.string())],
+        for first, last, ids, ends in tokens.encode_texts(batch.column(1)):
+            own = [ids[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).slice(first, last - first),
+                    pa.array([x.astype("<u4").tobytes() for x in own], pa.binary()),
+                    pa.array(map(encoder.decode, own), pa.binary()).cast(pa.string()),
+                ],
                 names=["doc_id", "ids", "decoded"],
             )
 
-        for part in find_words(data, offsets, WHITE_SPACE):
-            held.append(part)
-            if sum(len(p.hash) for p in held) >= WORDS_AT_ONCE:
-                upto = int(part.row[-1]) + 1
-                yield flush(upto)
-                held, done = [], upto
-        if done < batch.num_rows:
-            yield flush(batch.num_rows)
-
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to.

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shopledger.llm import packing
+from shopledger.llm import packing, word_pieces
 from shopledger.llm.word_tokens import WordTokens
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -39,6 +39,7 @@ def test_a_word_is_tokenised_once_while_the_memory_has_room(most_words):
     "task, memory",
     [
         (lambda b: packing._pieces(b, FILE, 2048), lambda: packing._word_tokens(FILE)),
+        (lambda b: word_pieces._encode(b, FILE), lambda: word_pieces._encoder(FILE)[1]),
     ],
 )
 def test_later_tasks_of_a_worker_know_the_words_of_earlier_ones(monkeypatch, task, memory):
