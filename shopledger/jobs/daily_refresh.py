@@ -30,6 +30,10 @@ MARTS = ["sales_facts", "inventory_status", "monthly_pnl", "debtors"]
 # Raw tables that the marts are built from.
 MART_TABLES = ["open_sales", "archived_sales", "open_lines", "archived_lines", "products", "expenses", "stock_snapshots"]
 
+# What the marts use of sales and lines.  Line ids, above all, are long and do not compress.
+SALE_COLUMNS = ["sale_id", "sold_at", "payment_method", "customer"]
+LINE_COLUMNS = ["sale_id", "product_id", "quantity", "unit_cost", "unit_price"]
+
 
 class RefreshError(RuntimeError):
     """One or more marts could not be published; the others were."""
@@ -49,10 +53,12 @@ def build_marts(shop: Shop, sales: DataFrame | None = None, lines: DataFrame | N
 def by_sale(shop: Shop) -> list[DataFrame]:
     """Cleaned sales and lines, dealt and sorted by sale id alike, so that joining them moves no row.
 
-    Rows without a sale id are left out: no mart pairs them.
+    Rows without a sale id are left out, since no mart pairs them, and so are columns that no
+    mart uses: rows kept for several marts would carry them all the way.
     """
     tasks = tasks_for(*map(shop.raw, ["open_sales", "archived_sales", "open_lines", "archived_lines"]))
-    return [gathered(keyed_sales(t), tasks, "sale_id").sortWithinPartitions("sale_id") for t in (shop.sales, shop.lines)]
+    used = [shop.sales.select(SALE_COLUMNS), shop.lines.select(LINE_COLUMNS)]
+    return [gathered(keyed_sales(t), tasks, "sale_id").sortWithinPartitions("sale_id") for t in used]
 
 
 def daily_refresh(shop: Shop, marts_root: str, export_root: str | None = None) -> DataFrame:

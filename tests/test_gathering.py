@@ -1,6 +1,6 @@
 """Rows meet by key before they are grouped or joined, and expensive steps run once."""
 
-from shopledger.jobs.daily_refresh import by_sale
+from shopledger.jobs.daily_refresh import build_marts, by_sale
 from shopledger.jobs.resent_rows import without_copies
 from shopledger.operators.pairing import pair_lines
 from shopledger.operators.quality import duplicate_keys_of, multiset_difference, repeated_key_rows
@@ -62,6 +62,16 @@ def test_sales_and_lines_are_joined_where_they_are(spark):
         t.unpersist()
 
 
+def test_marts_share_only_the_columns_they_use(spark):
+    tables = shop(spark)
+    sales, lines = by_sale(tables)
+    assert not {"line_id", "tier", "time_imputed"} & {*sales.columns, *lines.columns}
+    whole = build_marts(tables)
+    for name, mart in build_marts(tables, sales, lines).items():
+        assert mart.schema == whole[name].schema
+        assert sorted(mart.collect(), key=str) == sorted(whole[name].collect(), key=str)
+
+
 def test_baskets_are_built_once(spark):
     tables = shop(spark)
     found = products_bought_together(tables.sales, tables.lines, min_sales=1)
