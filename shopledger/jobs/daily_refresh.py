@@ -39,14 +39,13 @@ class RefreshError(RuntimeError):
     """One or more marts could not be published; the others were."""
 
 
-def build_marts(shop: Shop, sales: DataFrame | None = None, lines: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The plans of the four marts; ``sales`` and ``lines`` may stand in for the shop's own."""
-    sales, lines = sales or shop.sales, lines or shop.lines
+def build_marts(shop: Shop) -> dict[str, DataFrame]:
+    """The plans of the four marts."""
     return {
-        "sales_facts": sales_facts(sales, lines, shop.products),
+        "sales_facts": sales_facts(shop.sales, shop.lines, shop.products),
         "inventory_status": inventory_status(shop.products, shop.snapshots, shop.open_lines),
-        "monthly_pnl": monthly_pnl(sales, lines, shop.expenses),
-        "debtors": debtors(sales, lines),
+        "monthly_pnl": monthly_pnl(shop.sales, shop.lines, shop.expenses),
+        "debtors": debtors(shop.sales, shop.lines),
     }
 
 
@@ -72,8 +71,9 @@ def daily_refresh(shop: Shop, marts_root: str, export_root: str | None = None) -
     counts: dict[str, int] = {}
     failures: dict[str, Exception] = {}
     shared = [t.persist(StorageLevel.MEMORY_AND_DISK) for t in by_sale(shop)]
+    sales, lines = shared
     try:
-        for name, df in build_marts(shop, *shared).items():
+        for name, df in build_marts(shop.replacing(sales=sales, lines=lines)).items():
             try:
                 counts[name] = publish_mart(df, marts_root, name)
             except Exception as err:  # every mart is attempted before the run fails

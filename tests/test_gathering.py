@@ -67,7 +67,7 @@ def test_marts_share_only_the_columns_they_use(spark):
     sales, lines = by_sale(tables)
     assert not {"line_id", "tier", "time_imputed"} & {*sales.columns, *lines.columns}
     whole = build_marts(tables)
-    for name, mart in build_marts(tables, sales, lines).items():
+    for name, mart in build_marts(tables.replacing(sales=sales, lines=lines)).items():
         assert mart.schema == whole[name].schema
         assert sorted(mart.collect(), key=str) == sorted(whole[name].collect(), key=str)
 
